@@ -1,11 +1,44 @@
-"""Incremental pipeline over landed raw rows (placeholder for purge helpers)."""
+"""The incremental pipeline: apply newly landed batches to stored state.
+
+State lives in one folder of Parquet tables, all append-only and partitioned
+by ``_epoch`` (the micro-batch that wrote them):
+
+    batches/   registry of handled batches; written last, it commits an epoch
+    kept/<domain>/  per-batch newest rows, typed and quality-checked
+    dims/<domain>/  version starts (validity is derived when read)
+    fact/           rental fact
+    audit/          one row per executed step
+    kpi/<name>/     snapshots, partitioned by snapshot_date (a day's last run wins)
+    purged/         batches whose raw rows were consumed
+
+A retried micro-batch rewrites exactly its own ``_epoch`` partitions (dynamic
+partition overwrite) and readers ignore epochs that never committed, so a
+crash at any point neither loses nor duplicates rows.  Several batches in one
+micro-batch (a backlog) are applied together with the same set-based
+operators the whole-history build uses, each batch still handled alone.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+import os
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+from ..operators import kpis
+from ..operators.batches import BATCH_SCHEMA, batch_calendar, collect_batches, target_batches
+from ..operators.fact import build_fact
+from ..operators.keys import assign_surrogate_keys, bounded_broadcast
+from ..operators.scd2 import dimension_rows, new_versions, with_validity
+from ..operators.validation import clean_feed
+from ..plans.warehouse import Warehouse, audit_log, kept_rows, with_batches
+from ..session import checkpoint_root
+from ..specs import ALL_DOMAINS, DIMENSION_DOMAINS, RENTALS, domain
 
-from ..specs import domain
+KPI_TABLES = ("kpi_flagged_share", "kpi_station_availability", "kpi_rider_engagement",
+              "kpi_fleet_health", "kpi_revenue_by_channel_plan")
 
 
 def purge_counts(raw: dict[str, DataFrame]) -> DataFrame:
@@ -22,3 +55,177 @@ def purge_counts(raw: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.select("_load_id", "domain", "rows_purged")
+
+
+def unpurged(raw: DataFrame, purged: DataFrame | None, domain_name: str) -> DataFrame:
+    """The raw rows still present: batches recorded as purged are removed."""
+    domain(domain_name)
+    if purged is None:
+        return raw
+    gone = purged.where(F.col("domain") == domain_name).select("_load_id")
+    return raw.join(F.broadcast(gone), "_load_id", "left_anti")
+
+
+# ------------------------------------------------------------------ state io
+
+def _path(state: str, *parts: str) -> str:
+    return os.path.join(state, *parts)
+
+
+def _read(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
+def _write(df: DataFrame, path: str, partition: str = "_epoch") -> None:
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(partition).parquet(path))
+
+
+def committed_batches(spark: SparkSession, state: str) -> DataFrame | None:
+    return _read(spark, _path(state, "batches"))
+
+
+def _committed(df: DataFrame | None, epochs: DataFrame | None) -> DataFrame | None:
+    if df is None or epochs is None:
+        return None
+    return df.join(F.broadcast(epochs), "_epoch", "left_semi").drop("_epoch")
+
+
+def load_state(spark: SparkSession, state: str) -> Warehouse | None:
+    """The stored warehouse, limited to committed epochs."""
+    reg = committed_batches(spark, state)
+    if reg is None:
+        return None
+    rows = sorted((tuple(r) for r in reg.select("load_id", "as_of", "seq", "snapshot_date")
+                   .collect()), key=lambda t: t[2])
+    epochs = reg.select("_epoch").distinct()
+    batches = spark.createDataFrame(rows, BATCH_SCHEMA)
+    kept = {s.name: _committed(_read(spark, _path(state, "kept", s.name)), epochs)
+            for s in ALL_DOMAINS}
+    dims, dim_rows = {}, {}
+    for s in DIMENSION_DOMAINS:
+        v = _committed(_read(spark, _path(state, "dims", s.name)), epochs)
+        dims[s.name] = with_validity(v.drop("_end_seq", "effective_to", "effective_from",
+                                            "is_current"), s) if v is not None else None
+        dim_rows[s.name] = dims[s.name].count() if v is not None else 0
+    fact = _committed(_read(spark, _path(state, "fact")), epochs)
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    return Warehouse(spark=spark, batch_rows=rows, batches=batches,
+                     targets=target_batches(batches), calendar=batch_calendar(spark, rows),
+                     feeds={}, kept=kept, dims=dims, dim_rows=dim_rows, fact=fact,
+                     started=now, finished=now)
+
+
+def read_kpi(spark: SparkSession, state: str, name: str) -> DataFrame | None:
+    return _read(spark, _path(state, "kpi", name))
+
+
+def read_audit(spark: SparkSession, state: str) -> DataFrame | None:
+    reg = committed_batches(spark, state)
+    return _committed(_read(spark, _path(state, "audit")), None if reg is None else
+                      reg.select("_epoch").distinct())
+
+
+# ------------------------------------------------------------------ advance
+
+def advance(spark: SparkSession, state: str, feeds: dict[str, DataFrame], epoch: int) -> int:
+    """Apply the batches in ``feeds`` that are not yet in ``state``.
+
+    Returns the number of new batches.  Batches already committed are skipped,
+    so replaying a delivery changes nothing.
+    """
+    checkpoint_root(spark)
+    started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    prior = load_state(spark, state)
+    done = {r[0] for r in prior.batch_rows} if prior else set()
+    first_seq = (max(r[2] for r in prior.batch_rows) + 1) if prior and prior.batch_rows else 1
+    new_rows = collect_batches([feeds[s.name] for s in ALL_DOMAINS], first_seq, done)
+    if not new_rows:
+        return 0
+    all_rows = (prior.batch_rows if prior else []) + new_rows
+    new_batches = spark.createDataFrame(new_rows, BATCH_SCHEMA)
+    batches = spark.createDataFrame(all_rows, BATCH_SCHEMA)
+
+    # Validation: per-batch newest rows of the new batches only.
+    kept_new = {}
+    for spec in ALL_DOMAINS:
+        cleaned = with_batches(clean_feed(feeds[spec.name], spec), new_batches)
+        rows = kept_rows(cleaned, spec).withColumn("_epoch", F.lit(epoch))
+        _write(rows, _path(state, "kept", spec.name))
+        kept_new[spec.name] = rows.drop("_epoch")
+    reg = (new_batches.withColumn("_epoch", F.lit(epoch)).select("_epoch")
+           .unionByName(prior_epochs(spark, state)).distinct())
+    kept_all = {s.name: _committed(_read(spark, _path(state, "kept", s.name)), reg)
+                for s in ALL_DOMAINS}
+
+    # Dimensions: new versions seeded with each key's current version.
+    dims, dim_rows = {}, {}
+    for spec in DIMENSION_DOMAINS:
+        old = prior.dims.get(spec.name) if prior else None
+        seed = None if old is None else old.where(F.col("is_current")).select(
+            spec.key, "_hash", "_seq")
+        start = 1 if old is None else (old.agg(F.max(spec.sk)).first()[0] or 0) + 1
+        added = new_versions(dimension_rows(kept_new[spec.name], spec), spec, seed)
+        added = assign_surrogate_keys(added, spec.sk, [F.col("_seq"), F.col(spec.key)], start)
+        _write(added.withColumn("_epoch", F.lit(epoch)), _path(state, "dims", spec.name))
+        stored = _committed(_read(spark, _path(state, "dims", spec.name)), reg)
+        dims[spec.name] = with_validity(stored, spec).checkpoint(eager=True)
+        dim_rows[spec.name] = dims[spec.name].count()
+
+    # Fact: passing rentals whose id is not loaded yet, bound to current versions.
+    old_fact = prior.fact if prior else None
+    known = None
+    start = 1
+    if old_fact is not None:
+        ids = kept_new[RENTALS.name].where(F.col("dq_passed")).select("rental_id").distinct()
+        known = old_fact.select("rental_id").join(bounded_broadcast(ids), "rental_id", "left_semi")
+        start = (old_fact.agg(F.max("rental_sk")).first()[0] or 0) + 1
+    added = build_fact(kept_new[RENTALS.name], dims, dim_rows, start, known)
+    _write(added.withColumn("_epoch", F.lit(epoch)), _path(state, "fact"))
+    fact = _committed(_read(spark, _path(state, "fact")), reg)
+
+    wh = Warehouse(spark=spark, batch_rows=all_rows, batches=batches,
+                   targets=target_batches(batches), calendar=batch_calendar(spark, all_rows),
+                   feeds={}, kept=kept_all, dims=dims, dim_rows=dim_rows, fact=fact,
+                   started=started, finished=started)
+    _write_snapshots(wh, new_batches, state)
+
+    # Audit rows of the new batches, then commit the epoch.
+    wh.feeds = feeds
+    wh.finished = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    new_seq = F.broadcast(new_batches.select(F.col("seq").alias("batch_seq")))
+    audit = audit_log(wh).join(new_seq, "batch_seq", "left_semi")
+    _write(audit.withColumn("_epoch", F.lit(epoch)), _path(state, "audit"))
+    purged = purge_counts({s.name: feeds[s.name] for s in ALL_DOMAINS})
+    _write(purged.withColumn("_epoch", F.lit(epoch)), _path(state, "purged"))
+    _write(new_batches.withColumn("_epoch", F.lit(epoch)), _path(state, "batches"))
+    return len(new_rows)
+
+
+def prior_epochs(spark: SparkSession, state: str) -> DataFrame:
+    reg = committed_batches(spark, state)
+    if reg is None:
+        return spark.createDataFrame([], "_epoch int")
+    return reg.select(F.col("_epoch").cast("int")).distinct()
+
+
+def _write_snapshots(wh: Warehouse, new_batches: DataFrame, state: str) -> None:
+    """KPI snapshots of the new batches' dates; a date's last batch wins."""
+    from ..plans.warehouse import kpi_series
+    dates = new_batches.select("snapshot_date").distinct()
+    wh.targets = target_batches(wh.batches).join(F.broadcast(dates), "snapshot_date", "left_semi")
+    series = kpi_series(wh)
+    columns = {"kpi_flagged_share": kpis.FLAGGED_COLUMNS,
+               "kpi_station_availability": kpis.AVAILABILITY_COLUMNS,
+               "kpi_rider_engagement": kpis.ENGAGEMENT_COLUMNS,
+               "kpi_fleet_health": kpis.FLEET_COLUMNS,
+               "kpi_revenue_by_channel_plan": kpis.REVENUE_COLUMNS}
+    for name in KPI_TABLES:
+        rows = series[name].join(F.broadcast(wh.targets.select("seq")), "seq", "left_semi")
+        computed = F.lit(wh.finished).cast("timestamp_ntz")
+        _write(rows.select(*columns[name]).withColumn("_computed_at", computed),
+               _path(state, "kpi", name), partition="snapshot_date")
+
