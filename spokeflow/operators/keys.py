@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_root
+from ..session import materialize
 
 # Broadcast a join side only when it holds at most this many rows.
 DEFAULT_BROADCAST_ROWS = 1_000_000
@@ -34,11 +34,9 @@ def assign_surrogate_keys(df: DataFrame, name: str, order_by: list[Column | str]
     checkpointed first so the numbering cannot change on recomputation.
     """
     spark = df.sparkSession
-    checkpoint_root(spark)
     ordered = df.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
-    tagged = (ordered.withColumn("_part", F.spark_partition_id())
-              .withColumn("_row", F.monotonically_increasing_id())
-              .checkpoint(eager=True))
+    tagged = materialize(ordered.withColumn("_part", F.spark_partition_id())
+                         .withColumn("_row", F.monotonically_increasing_id()))
     # One row per partition: bounded by the partition count, not the data.
     sizes = sorted((r["_part"], r["n"]) for r in
                    tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("n")).collect())

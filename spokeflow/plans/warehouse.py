@@ -23,7 +23,7 @@ from ..operators.fact import build_fact
 from ..operators.keys import bounded_broadcast
 from ..operators.scd2 import build_dimension
 from ..operators.validation import clean_feed, latest_per_key, order_key, type_and_check
-from ..session import checkpoint_root
+from ..session import checkpoint_root, materialize
 from ..sources.tables import read_feeds
 from ..specs import ALL_DOMAINS, DIMENSION_DOMAINS, RENTALS, DomainSpec
 
@@ -129,7 +129,7 @@ def build_warehouse(spark: SparkSession, feeds: dict[str, DataFrame]) -> Warehou
     kept = {}
     for spec in ALL_DOMAINS:
         cleaned = with_batches(clean_feed(feeds[spec.name], spec), batches)
-        kept[spec.name] = kept_rows(cleaned, spec).checkpoint(eager=True)
+        kept[spec.name] = materialize(kept_rows(cleaned, spec))
     dims, dim_rows = {}, {}
     for spec in DIMENSION_DOMAINS:
         dims[spec.name] = build_dimension(kept[spec.name], spec)

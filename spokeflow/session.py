@@ -6,7 +6,8 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -62,3 +63,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the checkpoint root for a written table."""
     root = checkpoint_root(spark)
     return os.path.join(root.rstrip("/"), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Writes ``df`` to the checkpoint folder and returns a frame reading it.
+
+    The rows are persisted while the checkpoint is written so the plan runs
+    once (an eager checkpoint otherwise computes it twice); the checkpoint
+    files, not the cache, back the returned frame.
+    """
+    checkpoint_root(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out

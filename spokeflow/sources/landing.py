@@ -130,12 +130,12 @@ def read_csv_files(spark: SparkSession, root: str, domain_name: str,
     null spellings become NULL.  Lineage columns are added.
     """
     spec = domain(domain_name)
-    schema = raw_schema(spec).add(T.StructField("_corrupt", T.StringType()))
+    schema = raw_schema(spec)
     reader = (spark.read.schema(schema)
               .option("header", True).option("enforceSchema", True)
               .option("quote", '"').option("escape", '"')
               .option("ignoreLeadingWhiteSpace", True).option("ignoreTrailingWhiteSpace", True)
-              .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_corrupt")
+              .option("mode", "DROPMALFORMED")
               .option("recursiveFileLookup", True)
               .option("pathGlobFilter", f"*{spec.name}_{{master,inc}}.csv"))
     # Column pruning lets short and long rows pass as valid; read every column.
@@ -143,8 +143,7 @@ def read_csv_files(spark: SparkSession, root: str, domain_name: str,
     df = reader.csv(root)
     cleaned = [F.when(~F.trim(F.col(c)).isin(*NULL_TOKENS), F.trim(F.col(c))).alias(c)
                for c in spec.columns]
-    return (df.where(F.col("_corrupt").isNull())
-            .select(F.lit(load_id).alias("_load_id"),
+    return (df.select(F.lit(load_id).alias("_load_id"),
                     F.lit(loaded_at).cast("timestamp_ntz").alias("_loaded_at"),
                     F.col("_metadata.file_path").alias("_source_file"), *cleaned))
 

@@ -34,7 +34,7 @@ from ..operators.keys import assign_surrogate_keys, bounded_broadcast
 from ..operators.scd2 import dimension_rows, new_versions, with_validity
 from ..operators.validation import clean_feed
 from ..plans.warehouse import Warehouse, audit_log, kept_rows, with_batches
-from ..session import checkpoint_root
+from ..session import checkpoint_root, materialize
 from ..specs import ALL_DOMAINS, DIMENSION_DOMAINS, RENTALS, domain
 
 KPI_TABLES = ("kpi_flagged_share", "kpi_station_availability", "kpi_rider_engagement",
@@ -172,7 +172,7 @@ def advance(spark: SparkSession, state: str, feeds: dict[str, DataFrame], epoch:
         added = assign_surrogate_keys(added, spec.sk, [F.col("_seq"), F.col(spec.key)], start)
         _write(added.withColumn("_epoch", F.lit(epoch)), _path(state, "dims", spec.name))
         stored = _committed(_read(spark, _path(state, "dims", spec.name)), reg)
-        dims[spec.name] = with_validity(stored, spec).checkpoint(eager=True)
+        dims[spec.name] = materialize(with_validity(stored, spec))
         dim_rows[spec.name] = dims[spec.name].count()
 
     # Fact: passing rentals whose id is not loaded yet, bound to current versions.
