@@ -35,3 +35,20 @@ def build_date_dim(spark: SparkSession, holidays: DataFrame | None = None,
     return (cal.join(bounded_broadcast(marks), "full_date", "left")
             .withColumn("is_holiday", F.coalesce(F.col("_h"), F.lit(False)))
             .select(*DATE_COLUMNS))
+
+
+# Reference SQL (DuckDB) of the calendar dimension and of its coverage.
+DATE_DIM_SQL = """
+SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_sk, CAST(d AS DATE) AS full_date,
+       CAST(year(d) AS INTEGER) AS year, CAST(quarter(d) AS INTEGER) AS quarter,
+       CAST(month(d) AS INTEGER) AS month, monthname(d) AS month_name,
+       CAST(weekofyear(d) AS INTEGER) AS week_of_year, CAST(isodow(d) AS INTEGER) AS day_of_week,
+       dayname(d) AS day_name, isodow(d) >= 6 AS is_weekend,
+       CAST(d AS DATE) IN (SELECT holiday_date FROM holiday_dates) AS is_holiday
+FROM range(DATE '2020-01-01', DATE '2031-01-01', INTERVAL 1 DAY) t(d)
+"""
+
+CALENDAR_COVERAGE_SQL = """
+SELECT count(*)::BIGINT AS days, min(d)::DATE AS first_date, max(d)::DATE AS last_date
+FROM range(DATE '2020-01-01', DATE '2031-01-01', INTERVAL 1 DAY) t(d)
+"""

@@ -446,3 +446,56 @@ def engagement_rolling_daily(spark: SparkSession, root: str) -> DataFrame:
     wh = _wh(spark, root)
     return reports.engagement_rolling_daily(wh.fact, wh.dims["users"],
                                             dim_rows=wh.dim_rows["users"])
+
+
+# Reference SQL (DuckDB) for the per-row rental jobs: cleaned text, the GPS
+# split, the lenient casts and the landing lag per batch.
+_CLEAN = "CASE WHEN trim({c}) IN ('', 'NULL', 'null') THEN NULL ELSE trim({c}) END"
+_NUM = r"[+-]?[0-9]+(\.[0-9]+)?"
+_CLEANED_RENTALS = ("SELECT _load_id, _loaded_at, "
+                    + ", ".join(f"{_CLEAN.format(c=c)} AS {c}" for c in RENTALS.columns)
+                    + " FROM rental_feed")
+
+
+def _gps_sql(c: str, part: int) -> str:
+    piece = f"trim(split_part({c}, ',', {part}))"
+    return f"CASE WHEN regexp_full_match({piece}, '{_NUM}') THEN TRY_CAST({piece} AS DOUBLE) END"
+
+
+SPLIT_RENTAL_GPS_SQL = f"""
+SELECT rental_id, _load_id, start_gps, end_gps,
+       {_gps_sql('start_gps', 1)} AS start_lat, {_gps_sql('start_gps', 2)} AS start_lon,
+       {_gps_sql('end_gps', 1)} AS end_lat, {_gps_sql('end_gps', 2)} AS end_lon
+FROM ({_CLEANED_RENTALS})
+"""
+
+_TS = "[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}"
+_CASTS_SQL = {
+    "start_time": f"CASE WHEN regexp_full_match(start_time, '{_TS}') THEN TRY_CAST(replace(start_time, 'T', ' ') AS TIMESTAMP) END",
+    "end_time": f"CASE WHEN regexp_full_match(end_time, '{_TS}') THEN TRY_CAST(replace(end_time, 'T', ' ') AS TIMESTAMP) END",
+    "duration_sec": f"CASE WHEN regexp_full_match(duration_sec, '{_NUM}') THEN TRY_CAST(round(TRY_CAST(duration_sec AS DECIMAL(38,18)), 0) AS BIGINT) END",
+    "distance_km": f"CASE WHEN regexp_full_match(distance_km, '{_NUM}') THEN TRY_CAST(distance_km AS DOUBLE) END",
+    "price": f"CASE WHEN regexp_full_match(price, '{_NUM}') THEN TRY_CAST(price AS DOUBLE) END",
+    "is_flagged": ("CASE WHEN lower(is_flagged) IN ('true','t','yes','y','on','1') THEN TRUE "
+                   "WHEN lower(is_flagged) IN ('false','f','no','n','off','0') THEN FALSE END"),
+}
+
+CAST_RENTAL_FIELDS_SQL = (
+    "SELECT rental_id, _load_id, "
+    + ", ".join(f"{expr} AS {c}" for c, expr in _CASTS_SQL.items())
+    + ", CAST(" + " + ".join(f"CASE WHEN {c} IS NOT NULL AND ({expr}) IS NULL THEN 1 ELSE 0 END"
+                             for c, expr in _CASTS_SQL.items())
+    + f" AS INTEGER) AS bad_fields FROM ({_CLEANED_RENTALS})")
+
+LATE_RENTAL_ARRIVALS_SQL = f"""
+WITH r AS (
+  SELECT _load_id, _loaded_at, {_CASTS_SQL['start_time']} AS st FROM ({_CLEANED_RENTALS})
+), l AS (SELECT *, date_diff('day', CAST(st AS DATE), CAST(_loaded_at AS DATE)) AS lag FROM r)
+SELECT _load_id, max(_loaded_at) AS loaded_at, count(*)::BIGINT AS rows,
+       count(*) FILTER (WHERE st IS NULL)::BIGINT AS unparsed,
+       count(*) FILTER (WHERE st IS NOT NULL AND lag <= 1)::BIGINT AS on_time,
+       count(*) FILTER (WHERE st IS NOT NULL AND lag BETWEEN 2 AND 7)::BIGINT AS late,
+       count(*) FILTER (WHERE st IS NOT NULL AND lag > 7)::BIGINT AS very_late,
+       CAST(max(lag) AS INTEGER) AS max_lag_days
+FROM l GROUP BY _load_id
+"""

@@ -150,3 +150,15 @@ def read_csv_files(spark: SparkSession, root: str, domain_name: str,
 
 __all__ = ["LINEAGE", "route_files", "parse_lines", "land_lines", "quarantine_lines",
            "bind_raw", "read_csv_files", "split_fields"]
+
+
+# Reference SQL (DuckDB) of route_files over the delivered lines table.
+ROUTE_LANDING_FILES_SQL = r"""
+SELECT source_file,
+       CASE WHEN regexp_full_match(source_file, '.*(stations|bikes|users|rentals)_(master|inc)\.csv')
+            THEN regexp_extract(source_file, '(stations|bikes|users|rentals)_(master|inc)\.csv$', 1) END AS domain,
+       CASE WHEN regexp_full_match(source_file, '.*(stations|bikes|users|rentals)_(master|inc)\.csv')
+            THEN regexp_extract(source_file, '(stations|bikes|users|rentals)_(master|inc)\.csv$', 2) END AS kind,
+       count(*)::BIGINT AS lines
+FROM landing_lines GROUP BY source_file
+"""

@@ -229,3 +229,12 @@ def _write_snapshots(wh: Warehouse, new_batches: DataFrame, state: str) -> None:
         _write(rows.select(*columns[name]).withColumn("_computed_at", computed),
                _path(state, "kpi", name), partition="snapshot_date")
 
+
+
+# Reference SQL (DuckDB) of purge_counts over the four raw feeds.
+PURGE_CONSUMED_RAW_SQL = """
+SELECT _load_id, 'stations' AS domain, count(*)::BIGINT AS rows_purged FROM station_feed GROUP BY 1
+UNION ALL SELECT _load_id, 'bikes', count(*)::BIGINT FROM bike_feed GROUP BY 1
+UNION ALL SELECT _load_id, 'users', count(*)::BIGINT FROM rider_feed GROUP BY 1
+UNION ALL SELECT _load_id, 'rentals', count(*)::BIGINT FROM rental_feed GROUP BY 1
+"""
