@@ -148,8 +148,23 @@ def read_csv_files(spark: SparkSession, root: str, domain_name: str,
                     F.col("_metadata.file_path").alias("_source_file"), *cleaned))
 
 
+
+def ingest_raw(spark: SparkSession, root: str, domain_name: str, load_id: str, loaded_at,
+               raw_path: str) -> int:
+    """Reads a domain's delivered CSV files and appends them to its raw table,
+    partitioned by ``_load_id``; returns the number of rows landed.
+
+    Re-running the same load id replaces that partition only, so a retried
+    ingest does not duplicate rows.
+    """
+    rows = read_csv_files(spark, root, domain_name, load_id, loaded_at)
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("_load_id").parquet(raw_path))
+    return spark.read.parquet(raw_path).where(F.col("_load_id") == load_id).count()
+
+
 __all__ = ["LINEAGE", "route_files", "parse_lines", "land_lines", "quarantine_lines",
-           "bind_raw", "read_csv_files", "split_fields"]
+           "bind_raw", "read_csv_files", "ingest_raw", "split_fields"]
 
 
 # Reference SQL (DuckDB) of route_files over the delivered lines table.

@@ -123,3 +123,15 @@ def test_kpis_after_second_batch(warehouse):
           kpis.revenue_by_channel_plan(fact, day).collect()}
     assert k5 == {("app", "payg"): (3, 65.5, 21.83), ("kiosk", "monthly"): (1, 30.0, 30.0),
                   ("unknown", "unknown"): (1, 10.0, 10.0)}
+
+
+def test_ingest_raw_replaces_its_own_batch(spark, tmp_path):
+    from spokeflow.sources.landing import ingest_raw
+    folder = str(tmp_path / "b1")
+    write_batch(folder, "master", BATCH1)
+    raw = str(tmp_path / "raw_stations")
+    assert ingest_raw(spark, folder, "stations", "b1", dt.datetime(2024, 3, 10, 12), raw) == 3
+    assert ingest_raw(spark, folder, "stations", "b1", dt.datetime(2024, 3, 10, 12), raw) == 3
+    assert spark.read.parquet(raw).count() == 3
+    with pytest.raises(ValueError):
+        ingest_raw(spark, folder, "trains", "b1", dt.datetime(2024, 3, 10, 12), raw)
