@@ -73,8 +73,8 @@ def build_fact(kept_rentals: DataFrame, dims: dict[str, DataFrame],
         "anomaly_rules_hit": F.lit(None).cast("array<string>"),
         "_curated_at": F.col("_as_of"),
     })
-    return assign_surrogate_keys(rows, "rental_sk", [F.col("_seq"), F.col("rental_id")],
-                                 start=sk_start)
+    # Rental keys need only be unique: number rows where they are, no sort.
+    return assign_surrogate_keys(rows, "rental_sk", None, start=sk_start)
 
 
 def fact_output(fact: DataFrame) -> DataFrame:

@@ -24,17 +24,20 @@ def bounded_broadcast(df: DataFrame, rows: int | None = None) -> DataFrame:
     return F.broadcast(df) if n <= broadcast_limit(df) else df
 
 
-def assign_surrogate_keys(df: DataFrame, name: str, order_by: list[Column | str],
+def assign_surrogate_keys(df: DataFrame, name: str, order_by: list[Column | str] | None,
                           start: int = 1) -> DataFrame:
-    """Adds dense, increasing keys ``start, start+1, ...`` in ``order_by`` order.
-
-    The rows are range-partitioned and sorted (no single-partition window);
-    each partition's rows are numbered with ``monotonically_increasing_id`` and
-    shifted by the sizes of the partitions before it.  The numbered rows are
-    checkpointed first so the numbering cannot change on recomputation.
+    """Adds dense keys ``start, start+1, ...``, increasing in ``order_by`` order.
+
+    With an order the rows are range-partitioned and sorted (no
+    single-partition window); without one they keep their partitioning and no
+    shuffle is added.  Each partition's rows are numbered with
+    ``monotonically_increasing_id`` and shifted by the sizes of the partitions
+    before it.  The numbered rows are checkpointed first so the numbering
+    cannot change on recomputation.
     """
     spark = df.sparkSession
-    ordered = df.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+    ordered = (df.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+               if order_by else df)
     tagged = materialize(ordered.withColumn("_part", F.spark_partition_id())
                          .withColumn("_row", F.monotonically_increasing_id()))
     # One row per partition: bounded by the partition count, not the data.
