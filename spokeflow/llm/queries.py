@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from . import exact, mixing, packing, quality
+from . import exact, jaccard, mixing, packing, quality
 from .common import documents
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -42,3 +42,8 @@ def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
 def find_exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the one that stays of its text."""
     return exact.exact_copies(documents(spark, folder)).drop("row")
+
+
+def group_near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its group of near copies: 90 % common three-word shingles."""
+    return jaccard.near_copies(documents(spark, folder), width=3, percent=90)
