@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,14 +63,31 @@ def map_text(df: DataFrame, schema: str, start: Callable[[], Callable[[bytes], t
     return df.mapInArrow(run, out)
 
 
-class WordHashes(dict):
-    """64-bit hash of each word seen, remembered up to a bounded number of words."""
+class WordHasher:
+    """64-bit hashes of the words of a text, computed for the whole text at once.
 
-    def __init__(self, limit: int = 300_000):
-        self.limit = limit
+    Each byte stands for a random number; a word's hash is their polynomial,
+    taken from running sums over the text.
+    """
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= self.limit:
-            self.clear()
-        value = self[word] = xxhash.xxh64_intdigest(word)
-        return value
+    BASE = 0x9E3779B97F4A7C15 | 5
+
+    def __init__(self):
+        self.value = np.random.default_rng(7).integers(1, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
+        self.space = np.isin(np.arange(256), list(b" \t\n\x0b\x0c\r"))
+        self.grow(1 << 16)
+
+    def grow(self, size: int) -> None:
+        powers = lambda base: np.multiply.accumulate(np.full(size, base, np.uint64))
+        self.up, self.down = powers(self.BASE), powers(pow(self.BASE, -1, 1 << 64))
+
+    def __call__(self, text: bytes) -> np.ndarray:
+        if len(text) > len(self.up):
+            self.grow(2 * len(text))
+        data = np.frombuffer(text, np.uint8)
+        edge = np.flatnonzero(np.diff(self.space[data], prepend=True, append=True))
+        begin, end = edge[::2], edge[1::2]
+        total = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(self.value[data] * self.up[:len(data)], out=total[1:])
+        h = (total[end] - total[begin]) * self.down[begin]
+        return h ^ (h >> np.uint64(29))

@@ -29,7 +29,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .common import WordHashes, map_text, staged, text_bytes
+from .common import WordHasher, map_text, staged, text_bytes
 from .components import Forest, components
 
 WIDTH = 5
@@ -41,10 +41,9 @@ CELL_ROWS = 2048
 MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 
 
-def shingles(text: bytes, hashes: WordHashes, width: int) -> np.ndarray:
-    """Sorted distinct 64-bit shingles of the text, A-Z in lower case."""
-    words = text.lower().split()  # bytes: lowers A-Z and splits at ASCII white space only
-    h = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
+def all_shingles(text: bytes, hashes: WordHasher, width: int) -> np.ndarray:
+    """The 64-bit shingles of the text in order, A-Z in lower case."""
+    h = hashes(text.lower())  # bytes: lowers A-Z only
     width = min(width, len(h))
     if not width:
         return h
@@ -52,7 +51,15 @@ def shingles(text: bytes, hashes: WordHashes, width: int) -> np.ndarray:
     for k in range(width):
         s = (s ^ h[k:len(h) - width + 1 + k]) * MIX[0]
         s ^= s >> np.uint64(32)
-    return np.unique(s * MIX[1])
+    return s * MIX[1]
+
+
+def shingles(text: bytes, hashes: WordHasher, width: int) -> np.ndarray:
+    return np.unique(all_shingles(text, hashes, width))
+
+
+def set_name(s: np.ndarray) -> bytes:
+    return xxhash.xxh3_128_digest(s.tobytes())
 
 
 def bucket_of(s: np.ndarray) -> np.ndarray:
@@ -67,10 +74,17 @@ def bucket_counts(docs: DataFrame, width: int) -> np.ndarray:
     """
 
     def count(batches):
-        hashes, counts = WordHashes(), np.zeros(BUCKETS, np.int64)
+        hashes, counts = WordHasher(), np.zeros(BUCKETS, np.int64)
         for batch in batches:
+            found, size = [], 0
             for text in batch.column("text"):
-                np.add.at(counts, bucket_of(shingles(text.as_py(), hashes, width)), 1)
+                found.append(all_shingles(text.as_py(), hashes, width))
+                size += len(found[-1])
+                if size > BUCKETS:
+                    counts += np.bincount(bucket_of(np.concatenate(found)), minlength=BUCKETS)
+                    found, size = [], 0
+            if found:
+                counts += np.bincount(bucket_of(np.concatenate(found)), minlength=BUCKETS)
         yield pa.RecordBatch.from_arrays(
             [pa.array(range(BUCKETS // CHUNK), pa.int32()),
              pa.array([c.astype("<i8").tobytes() for c in counts.reshape(-1, CHUNK)], pa.binary())],
@@ -95,13 +109,13 @@ def heads(docs: DataFrame, width: int, percent: int) -> DataFrame:
     counts = bucket_counts(docs, width)
 
     def start():
-        hashes = WordHashes()
+        hashes = WordHasher()
 
         def work(text: bytes) -> tuple:
             s = shingles(text, hashes, width)
             first = len(s) - -(-percent * len(s) // 100) + 1 if len(s) else 0
             order = np.lexsort((s, counts[bucket_of(s)]))[:first]
-            return len(s), xxhash.xxh3_128_digest(s.tobytes()), s[order].astype(np.int64)
+            return len(s), set_name(s), s[order].astype(np.int64)
 
         return work
 
@@ -152,50 +166,52 @@ def similar(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     ascending places of the sets that hold it.
     """
     sizes = np.array([len(s) for s in sets])
-    tokens, place = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
-    order = np.argsort(tokens, kind="stable")
-    tokens, place = tokens[order], place[order]
-    forest, links = Forest(), []
-    before, overlap, low = None, None, 0
-
-    def add(some: np.ndarray, sign: int, low: int) -> None:
-        """Counts the sets from ``low`` on that hold the shingles."""
-        begin, end = np.searchsorted(tokens, some), np.searchsorted(tokens, some, "right")
-        length = end - begin
-        at = np.repeat(end - np.cumsum(length), length) + np.arange(length.sum())
+    _, codes, held = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    place = np.repeat(np.arange(len(sets)), sizes)[np.argsort(codes, kind="stable")]
+    ends = np.cumsum(held)
+    # Shingles that one set alone holds tell nothing about pairs.
+    own = [c[held[c] > 1] for c in np.split(codes, np.cumsum(sizes)[:-1])]
+    forest, links, marked = Forest(), [], np.zeros(len(held), bool)
+    before, overlap, low = own[0][:0], np.zeros(len(sets), np.int64), 0
+
+    def holders(some: np.ndarray) -> np.ndarray:
+        """For each set from ``low`` on, how many of the shingles it holds."""
+        length = held[some]
+        at = np.repeat(ends[some] - np.cumsum(length), length) + np.arange(length.sum())
         hit = place[at]
-        overlap[:] += sign * np.bincount(hit[hit >= low], minlength=len(sets))
+        return np.bincount(hit[hit >= low], minlength=len(sets))
 
-    for i, s in enumerate(sets):
+    for i, s in enumerate(own):
         # Sets before ``low`` are too small for this and all later ones.
-        low = max(low, int(np.searchsorted(sizes, -(-percent * len(s) // 100))))
-        gone = new = None
-        if before is not None:
-            gone, new = np.setdiff1d(before, s, True), np.setdiff1d(s, before, True)
-        if gone is not None and len(gone) + len(new) < len(s) // 2:
-            add(gone, -1, low)
-            add(new, 1, low)
+        low = max(low, int(np.searchsorted(sizes, -(-percent * sizes[i] // 100))))
+        new = s[~marked[s]]
+        marked[before], marked[s] = False, True
+        gone = before[~marked[before]]
+        if len(gone) + len(new) < len(s):
+            overlap += holders(new) - holders(gone)
         else:
-            overlap = np.zeros(len(sets), np.int64)
-            add(s, 1, low)
-        before = s
-        both = overlap[low:i]
-        for j in np.flatnonzero(100 * both >= percent * (len(s) + sizes[low:i] - both)) + low:
+            overlap = holders(s)
+        before, both = s, overlap[low:i]
+        for j in np.flatnonzero(100 * both >= percent * (sizes[i] + sizes[low:i] - both)) + low:
             if forest.join(i, int(j)):
                 links.append((i, int(j)))
     return links
 
 
 def group_links(members: DataFrame, width: int, percent: int) -> DataFrame:
-    """Similar classes (a, b) inside each ``task``; ``members``: task, id, text."""
+    """Similar classes (a, b) inside each ``task``; ``members``: task, root, id, name, text."""
 
     def run(table: pa.Table) -> pa.Table:
-        hashes = WordHashes()
-        own = {i: shingles(t, hashes, width) for i, t in zip(table["id"].to_pylist(), table["text"].to_pylist())}
-        ids = sorted(own, key=lambda i: (len(own[i]), own[i][:4].tolist(), i))
-        links = similar([own[i] for i in ids], percent)
-        return pa.table({"a": pa.array([ids[a] for a, _ in links], pa.int64()),
-                         "b": pa.array([ids[b] for _, b in links], pa.int64())})
+        hashes, groups, links = WordHasher(), {}, []
+        for root, i, name, text in zip(*(table[c] for c in ("root", "id", "name", "text"))):
+            s = shingles(text.as_py(), hashes, width)
+            if set_name(s) == name.as_py():  # else another text under the same doc_id
+                groups.setdefault(root.as_py(), {})[i.as_py()] = s
+        for own in groups.values():
+            ids = sorted(own, key=lambda i: (len(own[i]), own[i][:4].tolist(), i))
+            links += [(ids[a], ids[b]) for a, b in similar([own[i] for i in ids], percent)]
+        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()),
+                         "b": pa.array([b for _, b in links], pa.int64())})
 
     return members.groupBy("task").applyInArrow(run, "a bigint, b bigint")
 
@@ -243,9 +259,10 @@ def near_copies(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) ->
                      .withColumn("id", F.monotonically_increasing_id()), "classes")
     groups = components(candidate_edges(classes, percent))
     members = staged(classes.join(groups, "id").select("id", "doc_id", "name", "n_shingles", "root"), "groups")
-    texts = (docs.select("doc_id", text_bytes())
-             .join(members.selectExpr("doc_id AS _doc_id", "id", "name"), F.col("doc_id").eqNullSafe(F.col("_doc_id"))))
-    links = group_links(tasks_of(members, percent).join(texts.select("id", "text"), "id"), width, percent)
+    dealt = tasks_of(members, percent).join(members.selectExpr("id", "doc_id AS _doc_id", "name", "root"), "id")
+    # Members grow with the corpus: a merge join at every size.
+    texts = docs.select("doc_id", text_bytes()).join(dealt.hint("merge"), F.col("doc_id").eqNullSafe(F.col("_doc_id")))
+    links = group_links(texts, width, percent)
     linked = components(links)
     found = classes.join(linked, "id", "left").withColumn("root", F.coalesce("root", "id"))
     smallest = found.groupBy("root").agg(F.min("doc_id").alias("component_id"))

@@ -32,28 +32,45 @@ CACHED_WORDS = 400_000
 GROUP_ROWS = 20_000
 
 
+# A word of lower-case Latin letters with at most one sentence mark: its letters
+# are one unit for the tokenizer, so its merges alone decide.
+PLAIN_WORD = re.compile("([a-zß-öø-ÿ]+)([.,]?)")
+
+
+def byte_letters() -> list[str]:
+    """The character that stands for each byte: itself if printable, else the next from 256 on."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = iter(range(256, 512))
+    return [chr(b if b in printable else next(others)) for b in range(256)]
+
+
 class WordIds(dict):
-    """Token ids of white-space separated words, as little-endian bytes."""
+    """Token ids of white-space separated words, as little-endian bytes.
+
+    Remembers a bounded number of words.
+    """
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.merge = self.tokenizer.model.tokenize
+        self.letters = byte_letters()
 
-    def learn(self, words: set[bytes]) -> None:
-        new = list(words.difference(self))
-        if not new:
-            return
-        if len(self) + len(new) > CACHED_WORDS:
+    def __missing__(self, word: bytes) -> bytes:
+        if len(self) >= CACHED_WORDS:
             self.clear()
-            new = list(words)
-        encoded = self.tokenizer.encode_batch([w.decode("utf-8", "replace") for w in new],
-                                              add_special_tokens=False)
-        self.update(zip(new, (np.array(e.ids, "<u4").tobytes() for e in encoded)))
-
-
-# A sentence mark after an ASCII letter is a token of its own in the tokenizer.
-SENTENCE_MARK = re.compile(rb"(?<=[a-z])([.,])(?=[ \n])")
+        text = word.decode("utf-8", "replace")
+        plain = PLAIN_WORD.fullmatch(text.lower())
+        if plain and plain[2]:
+            value = self[plain[1].encode()] + self[plain[2].encode()]
+        elif plain:
+            units = plain[1] if plain[1].isascii() else "".join(self.letters[b] for b in plain[1].encode())
+            value = np.array([t.id for t in self.merge(units)], "<u4").tobytes()
+        else:
+            value = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        self[word] = value
+        return value
 
 
 def token_pieces(docs: DataFrame, tokenizer_json: str, max_tokens: int = MAX_TOKENS,
@@ -69,19 +86,12 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, max_tokens: int = MAX_TOK
                                                      "ids_crc32 bigint").fields)
     end = np.array([end_id], "<u4").tobytes()
 
-    def words_of(text: bytes) -> list[bytes]:
-        if b"<|" in text:  # may hold a special token, which is matched in its exact case
-            return text.split()
-        return SENTENCE_MARK.sub(rb" \1", text.lower()).split()
-
     def run(batches):
         ids = WordIds(tokenizer_json)
         for batch in batches:
             rows = []
             for row, text in enumerate(batch.column("text")):
-                words = words_of(text.as_py())
-                ids.learn(set(words))
-                encoded = b"".join(map(ids.__getitem__, words)) + end
+                encoded = b"".join(map(ids.__getitem__, text.as_py().split())) + end
                 for piece, at in enumerate(range(0, len(encoded), 4 * max_tokens)):
                     part = encoded[at:at + 4 * max_tokens]
                     rows.append((row, piece, at // 4, len(part) // 4, zlib.crc32(part)))

@@ -6,10 +6,11 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from . import exact, jaccard, mixing, packing, quality
+from . import exact, jaccard, mixing, packing, quality, token_counts, urls
 from .common import documents
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+PIECES_FILE = "piece_bpe_32k.model"
 
 
 def tokenizer_json(folder: str | None = None) -> str:
@@ -47,3 +48,15 @@ def find_exact_copies(spark: SparkSession, folder: str) -> DataFrame:
 def group_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its group of near copies: 90 % common three-word shingles."""
     return jaccard.near_copies(documents(spark, folder), width=3, percent=90)
+
+
+def count_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Words and unigram tokens of every document."""
+    pieces = token_counts.piece_scores(os.path.join(os.environ["TOKENIZER_DIR"], PIECES_FILE))
+    return token_counts.count_tokens(documents(spark, folder), pieces)
+
+
+def judge_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Rule and verdict of every page's url."""
+    rules = spark.createDataFrame(urls.RULES, "verdict string, host string, path string")
+    return urls.judge_urls(spark.read.parquet(f"{folder.rstrip('/')}/pages.parquet"), rules)
