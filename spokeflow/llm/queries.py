@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from . import exact, jaccard, mixing, packing, quality, token_counts, urls
+from . import exact, jaccard, mixing, packing, passages, quality, secrets, token_counts, toxicity, urls
 from .common import documents
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -60,3 +61,22 @@ def judge_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Rule and verdict of every page's url."""
     rules = spark.createDataFrame(urls.RULES, "verdict string, host string, path string")
     return urls.judge_urls(spark.read.parquet(f"{folder.rstrip('/')}/pages.parquet"), rules)
+
+
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's words without the 50-word passages that an earlier one has."""
+    return passages.remove_repeated_passages(documents(spark, folder)).drop("kept_text")
+
+
+def find_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Spans of credentials in every document."""
+    return secrets.find_secrets(documents(spark, folder))
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learnt from four fifths of the labelled ones."""
+    docs = documents(spark, folder)
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    labels = spark.read.parquet(f"{folder.rstrip('/')}/labels.parquet").where(~held_out)
+    return (toxicity.score(docs, *toxicity.learn(docs, labels))
+            .select("doc_id", held_out.alias("held_out"), "score", "predicted", "terms"))
