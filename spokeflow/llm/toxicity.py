@@ -19,19 +19,21 @@ import math
 import re
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .common import map_text, staged, text_bytes
+from .common import WordHasher, map_text, staged, text_bytes
+from .jaccard import all_shingles
 
 # Most labelled documents that are learnt from.
 LABELLED_ROWS = 20_000
 STEM = (4, 7)      # lengths of beginnings that may be lexicon entries
-LEAST_DOCS = 3     # toxic documents that an entry needs,
+LEAST_DOCS = 4     # toxic documents that an entry needs,
 LEAST_SHARE = 0.01  # and their share of all toxic documents
-LEAST_ODDS = 3.0   # log odds of an entry, toxic against clean
+LEAST_ODDS = 3.5   # log odds of an entry, toxic against clean
 LEAST_WEIGHT = 2.0  # ways to occur that tell less are ignored
-MOST_ENTRIES = 5_000
+MOST_ENTRIES = 300  # the size of the lexicon bounds that of the automaton
 CONTEXT = 8        # words on either side that may open and close a quotation
 QUOTES = re.compile("[\"“”„«»]")
 LETTERS = re.compile(r"[^\W\d_]+")
@@ -133,8 +135,16 @@ def learn(docs: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS) -> tupl
     """
     chosen = (labels.where("doc_id is not null and toxic in (0, 1)").select("doc_id", "toxic")
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
-    known = staged(docs.select("doc_id", text_bytes()).join(F.broadcast(chosen), "doc_id").select("toxic", "text"),
-                   "labelled")
+
+    def sketch():
+        hasher = WordHasher()
+        return lambda text: (int(all_shingles(text, hasher, 5).view(np.int64).min(initial=0)),)
+
+    # Near copies mostly share their smallest shingle; one of them is enough to learn from.
+    labelled = docs.select("doc_id", text_bytes()).join(F.broadcast(chosen), "doc_id")
+    known = staged(map_text(labelled.select("toxic", F.col("text").alias("body"), "text"), "sketch bigint", sketch)
+                   .groupBy("sketch").agg(F.min(F.struct("toxic", "body")).alias("one"))
+                   .select("one.toxic", F.col("one.body").alias("text")), "labelled")
     n = {r["toxic"]: r["n"] for r in known.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
     toxic, clean = n.get(1, 0), n.get(0, 0)
     if not toxic or not clean:
@@ -151,11 +161,11 @@ def learn(docs: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS) -> tupl
 
     counted = (odds(map_text(known, "found array<string>", lambda: stems)).where(F.col("t") >= max(LEAST_DOCS, LEAST_SHARE * toxic))
                .where(F.log((F.col("t") + 0.5) / (toxic + 1)) - F.log((F.col("c") + 0.5) / (clean + 1)) >= LEAST_ODDS)
-               .orderBy(F.desc("t"), "f").limit(MOST_ENTRIES).collect())
-    entries: list[str] = []
-    for f in sorted((r["f"] for r in counted), key=len):
-        if not any(f[:k] in entries for k in range(STEM[0], len(f))):  # the shortest beginning does
-            entries.append(f)
+               .orderBy(F.desc("t"), "f").limit(20 * MOST_ENTRIES).collect())
+    toxic_docs = {r["f"]: r["t"] for r in counted}
+    # The shortest beginning stands for all longer ones.
+    shortest = [f for f in toxic_docs if not any(f[:k] in toxic_docs for k in range(STEM[0], len(f)))]
+    entries = sorted(shortest, key=lambda f: (-toxic_docs[f], f))[:MOST_ENTRIES]
     ways = odds(map_text(known, "found array<string>", lambda: lambda t, terms=Terms(entries): (terms.of(t),)))
     weights = {r["f"]: log_odds(r["t"], r["c"], toxic, clean) for r in ways.collect()}
     weights = {f: w if w >= LEAST_WEIGHT else 0.0 for f, w in weights.items()}
