@@ -18,7 +18,9 @@ from spokeflow.llm.queries import labelled_good, tokenizer_json
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leaves out documents that read like junk."""
     weights = quality.ngram_weights(docs, labelled_good(spark, folder))
-    return quality.judge(docs, weights, keep=tuple(docs.columns)).where("kept").select(*docs.columns)
+    # Stored first: a filter on the verdict would compute the counts again for each use.
+    judged = staged(quality.judge(docs, weights, keep=tuple(docs.columns)), "judged")
+    return judged.where("kept").select(*docs.columns)
 
 
 def exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
