@@ -19,8 +19,11 @@ def _c(col: Column | str) -> Column:
 
 
 def money(col: Column | str) -> Column:
-    """A double price as an exact decimal (through its shortest decimal text)."""
-    return _c(col).cast(MONEY)
+    """A double price as an exact decimal (through its shortest decimal text).
+
+    A number too large for it is no price: null, so sums leave it out.
+    """
+    return _c(col).try_cast(MONEY)
 
 
 def round_half_up_ratio(num: Column, den: Column, digits: int) -> Column:

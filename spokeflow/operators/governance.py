@@ -61,7 +61,7 @@ def rentals_view(rentals: DataFrame, riders: DataFrame, role: str) -> DataFrame:
     rows = rentals
     if region:
         local = riders.where(in_region("region", region)).select("user_id")
-        rows = rows.join(local, "user_id", "left_semi")
+        rows = rows.join(local, "user_id", "left_semi").select(*rentals.columns)
     return mask_gps(rows, role)
 
 

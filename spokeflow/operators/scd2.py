@@ -22,8 +22,8 @@ HASH_SEPARATOR = "\u001f"
 
 def _printable(col: Column, dtype: str) -> Column:
     if dtype == "double":
-        # Doubles are compared after rounding to 6 decimals.
-        return col.cast("decimal(38,6)").cast("string")
+        # Doubles are compared after rounding to 6 decimals, larger ones as they are.
+        return F.coalesce(col.try_cast("decimal(38,6)").cast("string"), col.cast("string"))
     return col.cast("string")
 
 

@@ -146,10 +146,13 @@ _BUILT: dict = {}
 
 
 def warehouse_for(spark: SparkSession, root: str) -> Warehouse:
-    """The warehouse of the feeds stored under ``root``, built once per session."""
-    key = (spark.sparkContext.applicationId, root)
+    """The warehouse of the feeds stored under ``root``, built once per session and
+    again when files were added or removed."""
+    feeds = read_feeds(spark, root, ALL_DOMAINS)
+    files = frozenset(f for feed in feeds.values() for f in feed.inputFiles())
+    key = (spark.sparkContext.applicationId, root, files)
     if key not in _BUILT:
-        _BUILT[key] = build_warehouse(spark, read_feeds(spark, root, ALL_DOMAINS))
+        _BUILT[key] = build_warehouse(spark, feeds)
     return _BUILT[key]
 
 

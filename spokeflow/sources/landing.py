@@ -7,6 +7,8 @@ JVM, so parsing runs inside whole-stage code generation with no Python.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,7 +24,8 @@ ROUTE_PATTERN = r"^.*(stations|bikes|users|rentals)_(master|inc)\.csv$"
 # the first non-space character, closed by the next lone quote, "" inside) and
 # any text up to the next comma, or plain text up to the next comma.  Lines are
 # prefixed with a comma so every field, the first included, starts with one.
-FIELD_PATTERN = r',([ \t]*"(?:[^"]|"")*(?:"[^,]*|$)|[^,]*)'
+# Possessive repeats keep the matcher from recursing over long quoted sections.
+FIELD_PATTERN = r',([ \t]*"(?:[^"]++|"")*+(?:"[^,]*|$)|[^,]*)'
 
 EXPECTED_FIELDS = {spec.name: spec.expected_fields for spec in ALL_DOMAINS}
 
@@ -136,10 +139,10 @@ def read_csv_files(spark: SparkSession, root: str, domain_name: str,
               .option("quote", '"').option("escape", '"')
               .option("ignoreLeadingWhiteSpace", True).option("ignoreTrailingWhiteSpace", True)
               .option("mode", "DROPMALFORMED")
+              # Column pruning lets short and long rows pass as valid; read every column.
+              .option("columnPruning", False)
               .option("recursiveFileLookup", True)
               .option("pathGlobFilter", f"*{spec.name}_{{master,inc}}.csv"))
-    # Column pruning lets short and long rows pass as valid; read every column.
-    spark.conf.set("spark.sql.csv.parser.columnPruning.enabled", "false")
     df = reader.csv(root)
     cleaned = [F.when(~F.trim(F.col(c)).isin(*NULL_TOKENS), F.trim(F.col(c))).alias(c)
                for c in spec.columns]
@@ -151,16 +154,19 @@ def read_csv_files(spark: SparkSession, root: str, domain_name: str,
 
 def ingest_raw(spark: SparkSession, root: str, domain_name: str, load_id: str, loaded_at,
                raw_path: str) -> int:
-    """Reads a domain's delivered CSV files and appends them to its raw table,
-    partitioned by ``_load_id``; returns the number of rows landed.
+    """Reads a domain's delivered CSV files and adds them to its raw table,
+    partitioned by ``_load_id`` and delivered folder; returns the number of
+    rows landed from the folder.
 
-    Re-running the same load id replaces that partition only, so a retried
-    ingest does not duplicate rows.
+    Reading the same folder again replaces its own rows only, so a retried
+    ingest does not duplicate rows and other folders of the batch stay.
     """
-    rows = read_csv_files(spark, root, domain_name, load_id, loaded_at)
+    folder = hashlib.md5(root.rstrip("/").encode()).hexdigest()
+    rows = read_csv_files(spark, root, domain_name, load_id, loaded_at).withColumn("_folder", F.lit(folder))
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("_load_id").parquet(raw_path))
-    return spark.read.parquet(raw_path).where(F.col("_load_id") == load_id).count()
+     .partitionBy("_load_id", "_folder").parquet(raw_path))
+    return (spark.read.parquet(raw_path)
+            .where((F.col("_load_id") == load_id) & (F.col("_folder") == folder)).count())
 
 
 __all__ = ["LINEAGE", "route_files", "parse_lines", "land_lines", "quarantine_lines",

@@ -31,6 +31,11 @@ def _start(stream: DataFrame, body, checkpoint: str, trigger: dict | None) -> St
     return writer.start()
 
 
+def _table_glob(root: str, name: str) -> str:
+    """A pattern for one stored table, be it a single file or a folder of part files."""
+    return f"{root.rstrip('/')}/{name}[.]parquet"
+
+
 # ---------------------------------------------------------------- landing
 
 def _file_stream(spark: SparkSession, folder: str, pattern: str | None) -> DataFrame:
@@ -54,11 +59,14 @@ def start_landing_stream(spark: SparkSession, lines_dir: str, sink: str, checkpo
     and ``sink/files`` the consumed file names (written last: it commits the
     micro-batch).  A file name already consumed is not loaded again.
     """
-    source = _file_stream(spark, lines_dir, pattern)
+    source = _file_stream(spark, lines_dir, pattern).select("*", F.col("_metadata.file_path").alias("_stored_in"))
 
     def body(batch: DataFrame, epoch: int) -> None:
         files = pipeline._read(spark, os.path.join(sink, "files"))
-        parsed = landing.parse_lines(batch)
+        # A file delivered twice in one micro-batch has each of its lines twice.
+        once = (batch.groupBy("source_file", "line_no").agg(F.min(F.struct("_stored_in", "line")).alias("first"))
+                .select("source_file", "line_no", "first.line"))
+        parsed = landing.parse_lines(once)
         if files is not None:
             done = files.where(F.col("_epoch") < epoch).select("source_file").distinct()
             parsed = parsed.join(done, "source_file", "left_anti")
@@ -89,7 +97,7 @@ def landed_lines(spark: SparkSession, sink: str) -> DataFrame:
 def stream_landing_files(spark: SparkSession, root: str) -> DataFrame:
     """Runs the landing stream over ``root``'s delivered lines; returns the landed rows."""
     sink, ckpt = scratch_path(spark, "landing"), scratch_path(spark, "landing-ckpt")
-    query = start_landing_stream(spark, root, sink, ckpt, pattern="landing_lines.parquet")
+    query = start_landing_stream(spark, _table_glob(root, "landing_lines"), sink, ckpt)
     query.awaitTermination()
     return landed_lines(spark, sink)
 
@@ -127,7 +135,7 @@ FACT_STREAM_COLUMNS = ["rental_id", "date_sk", "start_time", "price", "is_flagge
 def incremental_refresh_stream(spark: SparkSession, root: str) -> DataFrame:
     """Runs the refresh stream over ``root``'s feeds; returns the rental fact."""
     state, ckpt = scratch_path(spark, "refresh"), scratch_path(spark, "refresh-ckpt")
-    dirs = {spec.name: (root, f"{spec.feed}.parquet") for spec in ALL_DOMAINS}
+    dirs = {spec.name: (_table_glob(root, spec.feed), None) for spec in ALL_DOMAINS}
     start_refresh_stream(spark, dirs, state, ckpt).awaitTermination()
     wh = pipeline.load_state(spark, state)
     return wh.fact.select(*FACT_STREAM_COLUMNS)

@@ -10,6 +10,7 @@ by ``_epoch`` (the micro-batch that wrote them):
     audit/          one row per executed step
     kpi/<name>/     snapshots, partitioned by snapshot_date (a day's last run wins)
     purged/         batches whose raw rows were consumed
+    files/          delivered files that were consumed, with their row counts
 
 A retried micro-batch rewrites exactly its own ``_epoch`` partitions (dynamic
 partition overwrite) and readers ignore epochs that never committed, so a
@@ -129,20 +130,60 @@ def read_audit(spark: SparkSession, state: str) -> DataFrame | None:
                       reg.select("_epoch").distinct())
 
 
+def _stored(spark: SparkSession, path: str, like: DataFrame, epochs: DataFrame) -> DataFrame:
+    """The committed rows of a table that ``like`` was written to; a table without rows has no files."""
+    found = _committed(_read(spark, path), epochs)
+    return like.limit(0) if found is None else found
+
+
+FILE_KEY = ["domain", "_load_id", "_source_file"]
+
+
+def unconsumed(spark: SparkSession, state: str,
+               feeds: dict[str, DataFrame]) -> tuple[dict[str, DataFrame], DataFrame]:
+    """The feeds without the delivered files that ``state`` has, and the new files' row counts.
+
+    A batch may arrive in parts: its other files are still new.  More rows of a
+    file that was consumed before would be lost or counted twice, so they are an error.
+    """
+    counts = None
+    for name, rows in feeds.items():
+        part = (rows.groupBy("_load_id", "_source_file").agg(F.count(F.lit(1)).alias("rows"))
+                .withColumn("domain", F.lit(name)))
+        counts = part if counts is None else counts.unionByName(part)
+    counts = materialize(counts)
+    registry = committed_batches(spark, state)
+    done = None if registry is None else _committed(_read(spark, _path(state, "files")),
+                                                    registry.select("_epoch").distinct())
+    if done is None:
+        return feeds, counts
+    more = (counts.join(done.select(*FILE_KEY, F.col("rows").alias("_before")), FILE_KEY)
+            .where(F.col("rows") > F.col("_before")).first())
+    if more:
+        raise ValueError(f"{more['_source_file']} of batch {more['_load_id']} was consumed with "
+                         f"{more['_before']} rows and now has {more['rows']}")
+    # One row per delivered file.
+    fresh = {name: rows.join(F.broadcast(done.where(F.col("domain") == name).select("_load_id", "_source_file")),
+                             ["_load_id", "_source_file"], "left_anti").select(*rows.columns)
+             for name, rows in feeds.items()}
+    return fresh, counts.join(done, FILE_KEY, "left_anti")
+
+
 # ------------------------------------------------------------------ advance
 
 def advance(spark: SparkSession, state: str, feeds: dict[str, DataFrame], epoch: int) -> int:
-    """Apply the batches in ``feeds`` that are not yet in ``state``.
+    """Apply the delivered files in ``feeds`` that are not yet in ``state``.
 
-    Returns the number of new batches.  Batches already committed are skipped,
-    so replaying a delivery changes nothing.
+    Returns the number of batches with new files.  Files already committed are
+    skipped, so replaying a delivery changes nothing; the rest of a batch that
+    arrives later is handled as a batch of its own after it.
     """
     checkpoint_root(spark)
     started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     prior = load_state(spark, state)
-    done = {r[0] for r in prior.batch_rows} if prior else set()
+    feeds, files = unconsumed(spark, state, feeds)
     first_seq = (max(r[2] for r in prior.batch_rows) + 1) if prior and prior.batch_rows else 1
-    new_rows = collect_batches([feeds[s.name] for s in ALL_DOMAINS], first_seq, done)
+    new_rows = collect_batches([feeds[s.name] for s in ALL_DOMAINS], first_seq)
     if not new_rows:
         return 0
     all_rows = (prior.batch_rows if prior else []) + new_rows
@@ -158,7 +199,7 @@ def advance(spark: SparkSession, state: str, feeds: dict[str, DataFrame], epoch:
         kept_new[spec.name] = rows.drop("_epoch")
     reg = (new_batches.withColumn("_epoch", F.lit(epoch)).select("_epoch")
            .unionByName(prior_epochs(spark, state)).distinct())
-    kept_all = {s.name: _committed(_read(spark, _path(state, "kept", s.name)), reg)
+    kept_all = {s.name: _stored(spark, _path(state, "kept", s.name), kept_new[s.name], reg)
                 for s in ALL_DOMAINS}
 
     # Dimensions: new versions seeded with each key's current version.
@@ -171,7 +212,7 @@ def advance(spark: SparkSession, state: str, feeds: dict[str, DataFrame], epoch:
         added = new_versions(dimension_rows(kept_new[spec.name], spec), spec, seed)
         added = assign_surrogate_keys(added, spec.sk, [F.col("_seq"), F.col(spec.key)], start)
         _write(added.withColumn("_epoch", F.lit(epoch)), _path(state, "dims", spec.name))
-        stored = _committed(_read(spark, _path(state, "dims", spec.name)), reg)
+        stored = _stored(spark, _path(state, "dims", spec.name), added, reg)
         dims[spec.name] = materialize(with_validity(stored, spec))
         dim_rows[spec.name] = dims[spec.name].count()
 
@@ -185,7 +226,7 @@ def advance(spark: SparkSession, state: str, feeds: dict[str, DataFrame], epoch:
         start = (old_fact.agg(F.max("rental_sk")).first()[0] or 0) + 1
     added = build_fact(kept_new[RENTALS.name], dims, dim_rows, start, known)
     _write(added.withColumn("_epoch", F.lit(epoch)), _path(state, "fact"))
-    fact = _committed(_read(spark, _path(state, "fact")), reg)
+    fact = _stored(spark, _path(state, "fact"), added, reg)
 
     wh = Warehouse(spark=spark, batch_rows=all_rows, batches=batches,
                    targets=target_batches(batches), calendar=batch_calendar(spark, all_rows),
@@ -201,6 +242,7 @@ def advance(spark: SparkSession, state: str, feeds: dict[str, DataFrame], epoch:
     _write(audit.withColumn("_epoch", F.lit(epoch)), _path(state, "audit"))
     purged = purge_counts({s.name: feeds[s.name] for s in ALL_DOMAINS})
     _write(purged.withColumn("_epoch", F.lit(epoch)), _path(state, "purged"))
+    _write(files.withColumn("_epoch", F.lit(epoch)), _path(state, "files"))
     _write(new_batches.withColumn("_epoch", F.lit(epoch)), _path(state, "batches"))
     return len(new_rows)
 
