@@ -7,7 +7,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .keys import bounded_broadcast
 
 FIRST_DAY = dt.date(2020, 1, 1)
 LAST_DAY = dt.date(2030, 12, 31)
@@ -32,7 +31,7 @@ def build_date_dim(spark: SparkSession, holidays: DataFrame | None = None,
         return cal.withColumn("is_holiday", F.lit(False)).select(*DATE_COLUMNS)
     marks = (holidays.select(F.col("holiday_date").alias("full_date")).distinct()
              .withColumn("_h", F.lit(True)))
-    return (cal.join(bounded_broadcast(marks), "full_date", "left")
+    return (cal.join(marks, "full_date", "left")
             .withColumn("is_holiday", F.coalesce(F.col("_h"), F.lit(False)))
             .select(*DATE_COLUMNS))
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..specs import BIKES, STATIONS, USERS
-from .keys import assign_surrogate_keys, bounded_broadcast
+from .keys import assign_surrogate_keys
 
 FACT_COLUMNS = ["rental_sk", "rental_id", "user_sk", "bike_sk", "start_station_sk",
                 "end_station_sk", "date_sk", "plan_type", "channel", "device_info",
@@ -33,40 +33,35 @@ def first_passing(kept_rentals: DataFrame) -> DataFrame:
     return first.select("rental_id", *[F.col(f"_r.{c}").alias(c) for c in ["_seq", *_PAYLOAD]])
 
 
-def bind(rows: DataFrame, dim: DataFrame, id_col: str, key: str, sk: str, out: str,
-         dim_rows: int | None = None) -> DataFrame:
+def bind(rows: DataFrame, dim: DataFrame, id_col: str, key: str, sk: str, out: str) -> DataFrame:
     """Adds ``out``: the key of the version of ``rows[id_col]`` current at the
     row's batch, NULL when there is none.
 
-    The dimension side is broadcast when its size is within the limit; larger
-    dimensions shuffle, with adaptive execution splitting hot keys.
+    Spark broadcasts a dimension whose stored size is below its limit; larger
+    ones shuffle, with adaptive execution splitting hot keys.
     """
     versions = dim.select(F.col(key).alias("_k"), F.col(sk).alias(out),
                           F.col("_seq").alias("_vs"), F.col("_end_seq").alias("_ve"))
-    versions = bounded_broadcast(versions, dim_rows)
     cond = ((rows[id_col] == versions["_k"]) & (versions["_vs"] <= rows["_seq"])
             & (versions["_ve"].isNull() | (rows["_seq"] < versions["_ve"])))
     return rows.join(versions, cond, "left").drop("_k", "_vs", "_ve")
 
 
 def build_fact(kept_rentals: DataFrame, dims: dict[str, DataFrame],
-               dim_rows: dict[str, int] | None = None, sk_start: int = 1,
+               sk_start: int = 1,
                known_ids: DataFrame | None = None) -> DataFrame:
     """New fact rows from the kept rentals of one or more batches.
 
     ``known_ids`` holds rental ids already in the fact; those never change.
     """
-    dim_rows = dim_rows or {}
     rows = first_passing(kept_rentals)
     if known_ids is not None:
         rows = rows.join(known_ids, "rental_id", "left_anti")
     st, bk, us = dims[STATIONS.name], dims[BIKES.name], dims[USERS.name]
-    rows = bind(rows, us, "user_id", USERS.key, USERS.sk, "user_sk", dim_rows.get(USERS.name))
-    rows = bind(rows, bk, "bike_id", BIKES.key, BIKES.sk, "bike_sk", dim_rows.get(BIKES.name))
-    rows = bind(rows, st, "start_station_id", STATIONS.key, STATIONS.sk, "start_station_sk",
-                dim_rows.get(STATIONS.name))
-    rows = bind(rows, st, "end_station_id", STATIONS.key, STATIONS.sk, "end_station_sk",
-                dim_rows.get(STATIONS.name))
+    rows = bind(rows, us, "user_id", USERS.key, USERS.sk, "user_sk")
+    rows = bind(rows, bk, "bike_id", BIKES.key, BIKES.sk, "bike_sk")
+    rows = bind(rows, st, "start_station_id", STATIONS.key, STATIONS.sk, "start_station_sk")
+    rows = bind(rows, st, "end_station_id", STATIONS.key, STATIONS.sk, "end_station_sk")
     rows = rows.withColumns({
         "date_sk": F.date_format("start_time", "yyyyMMdd").cast("int"),
         "anomaly_score": F.lit(0.0).cast("double"),

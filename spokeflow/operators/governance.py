@@ -65,16 +65,13 @@ def rentals_view(rentals: DataFrame, riders: DataFrame, role: str) -> DataFrame:
     return mask_gps(rows, role)
 
 
-def fact_contacts_view(fact: DataFrame, dim_user: DataFrame, role: str,
-                       dim_rows: int | None = None) -> DataFrame:
+def fact_contacts_view(fact: DataFrame, dim_user: DataFrame, role: str) -> DataFrame:
     """Fact rows with the contact details of the rider version they point to."""
-    from .keys import bounded_broadcast
     region = role_region(role)
     users = dim_user.select("user_sk", F.col("region").alias("user_region"), "email", "phone")
     if region:
         users = users.where(in_region("user_region", region))
-        joined = fact.join(bounded_broadcast(users, None if dim_rows is None else dim_rows),
-                           "user_sk")
+        joined = fact.join(users, "user_sk")
     else:
         joined = fact.join(users, "user_sk", "left")
     return mask_gps(mask_contacts(joined, role), role)

@@ -1,4 +1,4 @@
-"""Surrogate keys and size-checked broadcasts."""
+"""Surrogate keys."""
 
 from __future__ import annotations
 
@@ -7,22 +7,6 @@ from pyspark.sql import functions as F
 
 from ..session import materialize
 
-# Broadcast a join side only when it holds at most this many rows.
-DEFAULT_BROADCAST_ROWS = 1_000_000
-BROADCAST_CONF = "spokeflow.broadcast.maxRows"
-
-
-def broadcast_limit(df: DataFrame) -> int:
-    value = df.sparkSession.conf.get(BROADCAST_CONF, None)
-    return int(value) if value else DEFAULT_BROADCAST_ROWS
-
-
-def bounded_broadcast(df: DataFrame, rows: int | None = None) -> DataFrame:
-    """``broadcast(df)`` when its row count is within the limit, else ``df``
-    unchanged so the join shuffles (with adaptive skew splitting)."""
-    n = df.count() if rows is None else rows
-    return F.broadcast(df) if n <= broadcast_limit(df) else df
-
 
 def assign_surrogate_keys(df: DataFrame, name: str, order_by: list[Column | str] | None,
                           start: int = 1) -> DataFrame:
@@ -32,10 +16,9 @@ def assign_surrogate_keys(df: DataFrame, name: str, order_by: list[Column | str]
     single-partition window); without one they keep their partitioning and no
     shuffle is added.  Each partition's rows are numbered with
     ``monotonically_increasing_id`` and shifted by the sizes of the partitions
-    before it.  The numbered rows are checkpointed first so the numbering
+    before it.  The numbered rows are stored first so the numbering
     cannot change on recomputation.
     """
-    spark = df.sparkSession
     ordered = (df.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
                if order_by else df)
     tagged = materialize(ordered.withColumn("_part", F.spark_partition_id())
@@ -43,14 +26,10 @@ def assign_surrogate_keys(df: DataFrame, name: str, order_by: list[Column | str]
     # One row per partition: bounded by the partition count, not the data.
     sizes = sorted((r["_part"], r["n"]) for r in
                    tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("n")).collect())
-    offsets, total = [], 0
+    offsets, total = [0] * (sizes[-1][0] + 1 if sizes else 1), start
     for part, n in sizes:
-        offsets.append((part, total))
+        offsets[part] = total
         total += n
-    if not offsets:
-        return tagged.drop("_part", "_row").withColumn(name, F.lit(None).cast("bigint"))
-    off = spark.createDataFrame(offsets, "_part int, _offset bigint")
+    first = F.split(F.lit(",".join(map(str, offsets))), ",").cast("array<bigint>")
     within = F.col("_row") - F.shiftleft(F.col("_part").cast("bigint"), 33)
-    return (tagged.join(F.broadcast(off), "_part")
-            .withColumn(name, (F.lit(start) + F.col("_offset") + within).cast("bigint"))
-            .drop("_part", "_row", "_offset"))
+    return tagged.withColumn(name, F.get(first, F.col("_part")) + within).drop("_part", "_row")

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.rounding import decimal_ratio, money, pct, round_money
-from .keys import bounded_broadcast
 
 ACTIVE_DAYS = 30
 MIN_BATTERY = 25
@@ -72,7 +71,7 @@ def station_availability(dim_station: DataFrame, fact: DataFrame, snapshot_date,
     current = dim_station.where(F.col("is_current"))
     if across_versions:
         ids = dim_station.select(F.col("station_sk").alias("start_station_sk"), "station_id")
-        per = (per_sk.join(bounded_broadcast(ids), "start_station_sk")
+        per = (per_sk.join(ids, "start_station_sk")
                .groupBy("station_id").agg(F.sum("_n").alias("_n"))
                .withColumnRenamed("station_id", "_join"))
         stations = current.withColumn("_join", F.col("station_id"))
@@ -223,7 +222,7 @@ def _covered_batches(intervals: DataFrame, key: str, batches: DataFrame) -> Data
 
 def rider_engagement_series(dim_user: DataFrame, fact: DataFrame, batches: DataFrame,
                             calendar: DataFrame, first_day, n_batches: int,
-                            dim_rows: int | None = None, days: int = ACTIVE_DAYS) -> DataFrame:
+                            days: int = ACTIVE_DAYS) -> DataFrame:
     """Engagement after every batch.
 
     A rental loaded in batch L, bound to rider version u and starting on day s
@@ -236,7 +235,6 @@ def rider_engagement_series(dim_user: DataFrame, fact: DataFrame, batches: DataF
     latest = (fact.where(F.col("user_sk").isNotNull())
               .groupBy("user_sk", "_seq").agg(F.max(F.to_date("start_time")).alias("_s")))
     ends = dim_user.select("user_sk", "_end_seq")
-    ends = bounded_broadcast(ends, dim_rows)
     spans = latest.join(ends, "user_sk")
     spans = _last_batch_on_or_before(F.date_add("_s", days), calendar, first_day, n_batches,
                                      spans)

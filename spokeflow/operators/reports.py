@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.rounding import decimal_ratio, money, round_half_up_ratio, round_money
-from .keys import bounded_broadcast
 
 
 def _to_text(col: str) -> Column:
@@ -96,8 +95,7 @@ def availability_summary(rows: DataFrame) -> DataFrame:
                       .alias("mean_pct_available"), "stations")
 
 
-def rider_activity(dim_user: DataFrame, fact: DataFrame, across_versions: bool = False,
-                   dim_rows: int | None = None) -> DataFrame:
+def rider_activity(dim_user: DataFrame, fact: DataFrame, across_versions: bool = False) -> DataFrame:
     """Per current rider: rentals, last rental and total spent, busiest first.
 
     Rentals are aggregated per rider key before the join to the riders.
@@ -108,7 +106,7 @@ def rider_activity(dim_user: DataFrame, fact: DataFrame, across_versions: bool =
     current = dim_user.where(F.col("is_current")).select("user_sk", "user_id", "region")
     if across_versions:
         ids = dim_user.select("user_sk", "user_id")
-        per = (per_sk.join(bounded_broadcast(ids, dim_rows), "user_sk")
+        per = (per_sk.join(ids, "user_sk")
                .groupBy("user_id").agg(F.sum("_n").alias("_n"), F.max("_last").alias("_last"),
                                        F.sum("_s").alias("_s")))
         joined = current.join(per, "user_id", "left")
@@ -155,28 +153,16 @@ def revenue_by(rows: DataFrame, column: str) -> DataFrame:
                  .alias("total_revenue")))
 
 
-def channel_revenue_trend(fact: DataFrame, channels: list[str]) -> DataFrame:
-    """Daily revenue per channel with missing (day, channel) pairs as 0.
-
-    A pivot on the known channel list produces every pair per day without a
-    join; ``unpivot`` turns the columns back into rows.
-    """
-    rows = fact.withColumns({"d": F.to_date("start_time"),
-                             "channel": F.coalesce(F.col("channel"), F.lit("unknown"))})
-    if not channels:
-        return rows.select("d", "channel", F.lit(0.0).alias("revenue")).limit(0)
-    # Pivot on the channel's position: names such as 'APP' and 'app' would
-    # collide as column names.
-    slots = list(range(len(channels)))
-    position = F.create_map(*[x for i, c in enumerate(channels) for x in (F.lit(c), F.lit(i))])
-    pivoted = (rows.withColumn("_slot", position[F.col("channel")])
-               .groupBy("d").pivot("_slot", slots).agg(F.sum(money("price"))))
-    names = [f"c{i}" for i in slots]
-    renamed = pivoted.select("d", *[F.coalesce(round_money(F.col(f"`{i}`")), F.lit(0.0))
-                                    .alias(n) for i, n in zip(slots, names)])
-    long = renamed.unpivot("d", names, "_slot", "revenue")
-    name_of = F.create_map(*[x for c, n in zip(channels, names) for x in (F.lit(n), F.lit(c))])
-    return long.select("d", name_of[F.col("_slot")].alias("channel"), "revenue")
+def channel_revenue_trend(fact: DataFrame) -> DataFrame:
+    """Daily revenue per channel with missing (day, channel) pairs as 0."""
+    sums = (fact.groupBy(F.to_date("start_time").alias("d"),
+                         F.coalesce(F.col("channel"), F.lit("unknown")).alias("channel"))
+            .agg(F.sum(money("price")).alias("_s")))
+    channels = sums.agg(F.collect_set("channel")).scalar()
+    every = sums.select("d").distinct().select("d", F.explode(channels).alias("channel"))
+    # A pair has one sum at most.
+    return (sums.unionByName(every, allowMissingColumns=True).groupBy("d", "channel")
+            .agg(F.coalesce(round_money(F.max("_s")), F.lit(0.0)).alias("revenue")))
 
 
 def calendar_coverage(dim_date: DataFrame) -> DataFrame:
@@ -217,8 +203,7 @@ def rentals_by_quarter(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
             .orderBy("year", "quarter"))
 
 
-def station_departures_daily(fact: DataFrame, dim_station: DataFrame,
-                             dim_rows: int | None = None) -> DataFrame:
+def station_departures_daily(fact: DataFrame, dim_station: DataFrame) -> DataFrame:
     """Per station id and day: departures, flagged rides and revenue.
 
     Rides are reduced per (station key, day) first, so the hub station's rows
@@ -230,15 +215,14 @@ def station_departures_daily(fact: DataFrame, dim_station: DataFrame,
                 F.sum(F.when(F.col("is_flagged"), 1).otherwise(0)).alias("_f"),
                 F.sum(money("price")).alias("_s"), F.count("price").alias("_p")))
     ids = dim_station.select(F.col("station_sk").alias("start_station_sk"), "station_id")
-    return (per.join(bounded_broadcast(ids, dim_rows), "start_station_sk")
+    return (per.join(ids, "start_station_sk")
             .groupBy("station_id", "ride_date")
             .agg(F.sum("_n").cast("bigint").alias("departures"),
                  F.sum("_f").cast("bigint").alias("flagged"),
                  round_money(F.sum("_s")).alias("revenue")))
 
 
-def engagement_rolling_daily(fact: DataFrame, dim_user: DataFrame, days: int = 30,
-                             dim_rows: int | None = None) -> DataFrame:
+def engagement_rolling_daily(fact: DataFrame, dim_user: DataFrame, days: int = 30) -> DataFrame:
     """Distinct riders and rides in the trailing ``days``-day window of every day.
 
     Each rider's ride days become runs of covered days (merged per rider),
@@ -249,7 +233,7 @@ def engagement_rolling_daily(fact: DataFrame, dim_user: DataFrame, days: int = 3
              .select("user_sk", F.to_date("start_time").alias("day"))
              .where(F.col("day").isNotNull()))
     per_sk = rides.groupBy("user_sk", "day").agg(F.count(F.lit(1)).alias("_n"))
-    per_user = (per_sk.join(bounded_broadcast(ids, dim_rows), "user_sk")
+    per_user = (per_sk.join(ids, "user_sk")
                 .groupBy("user_id", "day").agg(F.sum("_n").alias("_n")))
     w = Window.partitionBy("user_id").orderBy("_lo", "_hi")
     before = w.rowsBetween(Window.unboundedPreceding, -1)
@@ -293,6 +277,26 @@ def orphan_rentals(fact: DataFrame) -> DataFrame:
         F.col("end_station_sk").isNull().alias("no_end_station"))
 
 
+def conflicting_resends(rentals: DataFrame, data: list[str]) -> DataFrame:
+    """Per rental id delivered more than once: copies, batches, versions of the
+    ``data`` fields, and whether prices or rows of one file disagree.
+
+    Only the ids are counted over all rows; the other fields are compared for
+    the few ids that repeat.
+    """
+    repeated = (rentals.where(F.col("rental_id").isNotNull()).groupBy("rental_id")
+                .agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1))
+    rows = (rentals.join(repeated, "rental_id")
+            .select("rental_id", "copies", "_load_id", "_source_file",
+                    F.struct("price").alias("_price"), F.struct(*data).alias("_version")))
+    return (rows.groupBy("rental_id", "copies")
+            .agg(F.count_distinct("_load_id").alias("batches"),
+                 F.count_distinct("_version").alias("versions"),
+                 (F.count_distinct("_price") > 1).alias("price_changed"),
+                 (F.count_distinct(F.struct("_source_file", "_version"))
+                  > F.count_distinct(F.struct("_source_file"))).alias("same_file_conflict")))
+
+
 def late_arrivals(cast_rows: DataFrame) -> DataFrame:
     """Per landing batch: rows, unparsed start times, and how late rides land."""
     lag = F.datediff(F.to_date("_loaded_at"), F.to_date("start_time"))

@@ -131,26 +131,8 @@ def late_rental_arrivals(spark: SparkSession, root: str) -> DataFrame:
 
 def conflicting_resends(spark: SparkSession, root: str) -> DataFrame:
     """Rental ids delivered more than once and whether the copies disagree."""
-    cleaned = (clean_feed(read_feed(spark, root, RENTALS), RENTALS)
-               .where(F.col("rental_id").isNotNull()))
-    data = list(RENTALS.columns)
-    fine = cleaned.groupBy("_source_file", "_load_id", *data).agg(F.count(F.lit(1)).alias("_n"))
-    per_key = fine.groupBy("rental_id").agg(F.sum("_n").alias("copies"))
-    batches = (fine.select("rental_id", "_load_id").distinct().groupBy("rental_id")
-               .agg(F.count(F.lit(1)).alias("batches")))
-    versions = (fine.select(*data).distinct().groupBy("rental_id")
-                .agg(F.count(F.lit(1)).alias("versions"),
-                     F.count_distinct(F.coalesce(F.col("price"), F.lit("\u0000"))).alias("_prices")))
-    in_file = (fine.select("_source_file", *data).distinct()
-               .groupBy("rental_id", "_source_file").agg(F.count(F.lit(1)).alias("_v"))
-               .where(F.col("_v") > 1).select("rental_id").distinct()
-               .withColumn("same_file_conflict", F.lit(True)))
-    return (per_key.where(F.col("copies") > 1)
-            .join(batches, "rental_id").join(versions, "rental_id")
-            .join(in_file, "rental_id", "left")
-            .select("rental_id", F.col("copies").cast("bigint"), F.col("batches").cast("bigint"),
-                    F.col("versions").cast("bigint"), (F.col("_prices") > 1).alias("price_changed"),
-                    F.coalesce(F.col("same_file_conflict"), F.lit(False)).alias("same_file_conflict")))
+    return reports.conflicting_resends(clean_feed(read_feed(spark, root, RENTALS), RENTALS),
+                                       list(RENTALS.columns))
 
 
 def dq_failure_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -249,7 +231,7 @@ def masked_rentals_operations(spark: SparkSession, root: str, role: str = "opera
 
 def masked_fact_operations(spark: SparkSession, root: str, role: str = "operations_north") -> DataFrame:
     wh = _wh(spark, root)
-    view = gov.fact_contacts_view(wh.fact, wh.dims["users"], role, wh.dim_rows["users"])
+    view = gov.fact_contacts_view(wh.fact, wh.dims["users"], role)
     return view.select("rental_id", "user_region", "start_time", "price", "email", "phone")
 
 
@@ -375,8 +357,7 @@ def rider_activity(spark: SparkSession, root: str) -> DataFrame:
 
 def rider_activity_by_id(spark: SparkSession, root: str) -> DataFrame:
     wh = _wh(spark, root)
-    return reports.rider_activity(wh.dims["users"], wh.fact, across_versions=True,
-                                  dim_rows=wh.dim_rows["users"])
+    return reports.rider_activity(wh.dims["users"], wh.fact, across_versions=True)
 
 
 def fleet_latest_alert(spark: SparkSession, root: str) -> DataFrame:
@@ -409,11 +390,7 @@ def revenue_by_plan(spark: SparkSession, root: str) -> DataFrame:
 
 
 def channel_revenue_trend(spark: SparkSession, root: str) -> DataFrame:
-    fact = _wh(spark, root).fact
-    # The distinct channel names: a short list of sales channels.
-    channels = sorted(r[0] for r in fact.select(
-        F.coalesce(F.col("channel"), F.lit("unknown"))).distinct().collect())
-    return reports.channel_revenue_trend(fact, channels)
+    return reports.channel_revenue_trend(_wh(spark, root).fact)
 
 
 def calendar_coverage(spark: SparkSession, root: str) -> DataFrame:
@@ -438,14 +415,12 @@ def rentals_by_quarter(spark: SparkSession, root: str) -> DataFrame:
 
 def station_departures_daily(spark: SparkSession, root: str) -> DataFrame:
     wh = _wh(spark, root)
-    return reports.station_departures_daily(wh.fact, wh.dims["stations"],
-                                            wh.dim_rows["stations"])
+    return reports.station_departures_daily(wh.fact, wh.dims["stations"])
 
 
 def engagement_rolling_daily(spark: SparkSession, root: str) -> DataFrame:
     wh = _wh(spark, root)
-    return reports.engagement_rolling_daily(wh.fact, wh.dims["users"],
-                                            dim_rows=wh.dim_rows["users"])
+    return reports.engagement_rolling_daily(wh.fact, wh.dims["users"])
 
 
 # Reference SQL (DuckDB) for the per-row rental jobs: cleaned text, the GPS

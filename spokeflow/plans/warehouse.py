@@ -5,13 +5,15 @@ as it stands after the last batch, with each batch handled alone and in order
 exactly as a batch-by-batch pipeline would: per-batch newest rows, quality
 rules, Type 2 history, a fact load bound to the versions current at load time,
 and the per-batch KPI snapshot series.  The expensive layers (validated rows,
-dimensions, fact) are checkpointed once and shared by every report.
+dimensions, fact) are stored as Parquet when first needed and shared by every report.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,12 +22,11 @@ from ..operators import audit as au
 from ..operators import kpis
 from ..operators.batches import batch_calendar, batches_frame, collect_batches, target_batches
 from ..operators.fact import build_fact
-from ..operators.keys import bounded_broadcast
 from ..operators.scd2 import build_dimension
 from ..operators.validation import clean_feed, latest_per_key, order_key, type_and_check
 from ..session import checkpoint_root, materialize
 from ..sources.tables import read_feeds
-from ..specs import ALL_DOMAINS, DIMENSION_DOMAINS, RENTALS, DomainSpec
+from ..specs import ALL_DOMAINS, BY_NAME, DIMENSION_DOMAINS, RENTALS, DomainSpec
 
 LINEAGE_KEEP = ["_seq", "_as_of", "_load_id", "_loaded_at", "_source_file", "_is_inc", "_order"]
 
@@ -50,6 +51,18 @@ def validated_table(kept: DataFrame, spec: DomainSpec) -> DataFrame:
     return best.select(*[F.col(f"_v.{c}").alias(c) for c in cols])
 
 
+class Layer(dict):
+    """Tables by domain name, each built when first asked for."""
+
+    def __init__(self, build: Callable[[str], DataFrame]):
+        super().__init__()
+        self.build = build
+
+    def __missing__(self, name: str) -> DataFrame:
+        table = self[name] = self.build(name)
+        return table
+
+
 @dataclass
 class Warehouse:
     spark: SparkSession
@@ -60,12 +73,15 @@ class Warehouse:
     feeds: dict
     kept: dict
     dims: dict
-    dim_rows: dict
-    fact: DataFrame
+    load_fact: Callable[[], DataFrame]
     started: dt.datetime
-    finished: dt.datetime
+    finished: dt.datetime | None = None
     _cache: dict = field(default_factory=dict)
 
+    @cached_property
+    def fact(self) -> DataFrame:
+        return self.load_fact()
+
     @property
     def n_batches(self) -> int:
         return len(self.batch_rows)
@@ -111,7 +127,6 @@ def add_reference_check(rentals: DataFrame, kept: dict) -> DataFrame:
                                (STATIONS, "start_station_id", "station_known")):
         seen = first_seen(kept[spec.name], spec).select(
             F.col(spec.key).alias("_pid"), F.col("_first").alias(f"_first_{flag}"))
-        seen = bounded_broadcast(seen)
         out = (out.join(seen, out[id_col] == seen["_pid"], "left").drop("_pid")
                .withColumn(flag, F.coalesce(F.col(f"_first_{flag}") <= F.col("_seq"),
                                             F.lit(False)))
@@ -121,25 +136,18 @@ def add_reference_check(rentals: DataFrame, kept: dict) -> DataFrame:
 
 
 def build_warehouse(spark: SparkSession, feeds: dict[str, DataFrame]) -> Warehouse:
-    """Every curated table after all batches found in the feeds."""
+    """Every curated table after all batches found in the feeds, built on demand."""
     started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     checkpoint_root(spark)
     rows = collect_batches([feeds[s.name] for s in ALL_DOMAINS])
     batches = batches_frame(spark, rows)
-    kept = {}
-    for spec in ALL_DOMAINS:
-        cleaned = with_batches(clean_feed(feeds[spec.name], spec), batches)
-        kept[spec.name] = materialize(kept_rows(cleaned, spec))
-    dims, dim_rows = {}, {}
-    for spec in DIMENSION_DOMAINS:
-        dims[spec.name] = build_dimension(kept[spec.name], spec)
-        dim_rows[spec.name] = dims[spec.name].count()
-    fact = build_fact(kept[RENTALS.name], dims, dim_rows)
-    finished = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    kept = Layer(lambda name: materialize(kept_rows(
+        with_batches(clean_feed(feeds[name], BY_NAME[name]), batches), BY_NAME[name])))
+    dims = Layer(lambda name: build_dimension(kept[name], BY_NAME[name]))
     return Warehouse(spark=spark, batch_rows=rows, batches=batches,
                      targets=target_batches(batches), calendar=batch_calendar(spark, rows),
-                     feeds=feeds, kept=kept, dims=dims, dim_rows=dim_rows, fact=fact,
-                     started=started, finished=finished)
+                     feeds=feeds, kept=kept, dims=dims, started=started,
+                     load_fact=lambda: build_fact(kept[RENTALS.name], dims))
 
 
 _BUILT: dict = {}
@@ -168,8 +176,7 @@ def kpi_series(wh: Warehouse) -> dict[str, DataFrame]:
     out = {
         "kpi_flagged_share": kpis.flagged_share_series(wh.fact, wh.batches).join(semi, "seq"),
         "kpi_rider_engagement": kpis.rider_engagement_series(
-            users, wh.fact, wh.batches, wh.calendar, wh.first_day(), wh.n_batches,
-            wh.dim_rows["users"]).join(semi, "seq"),
+            users, wh.fact, wh.batches, wh.calendar, wh.first_day(), wh.n_batches).join(semi, "seq"),
         "kpi_fleet_health": kpis.fleet_health_series(bikes, wh.batches).join(semi, "seq"),
         "kpi_station_availability": kpis.station_availability_series(
             stations, wh.fact, wh.batches, t, wh.n_batches),
@@ -183,7 +190,6 @@ def audit_log(wh: Warehouse) -> DataFrame:
     """Audit rows of every step of every batch, in run order."""
     if "audit" in wh._cache:
         return wh._cache["audit"]
-    from ..specs import BY_NAME
     parts, step = [], 0
     for name in au.DOMAIN_ORDER:
         spec = BY_NAME[name]
@@ -223,6 +229,7 @@ def audit_log(wh: Warehouse) -> DataFrame:
     rows = parts[0]
     for p in parts[1:]:
         rows = rows.unionByName(p)
-    out = au.finish(rows, wh.batches, wh.started, wh.finished)
+    finished = wh.finished or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    out = au.finish(rows, wh.batches, wh.started, finished)
     wh._cache["audit"] = out
     return out

@@ -6,7 +6,6 @@ import os
 import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -66,14 +65,11 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Writes ``df`` to the checkpoint folder and returns a frame reading it.
+    """Writes ``df`` once as Parquet under the checkpoint folder and reads it back.
 
-    The rows are persisted while the checkpoint is written so the plan runs
-    once (an eager checkpoint otherwise computes it twice); the checkpoint
-    files, not the cache, back the returned frame.
+    Cuts the lineage and survives lost executors.  Later plans read only the
+    columns and row groups they need and know the table's size.
     """
-    checkpoint_root(df.sparkSession)
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    out = cached.checkpoint(eager=True)
-    cached.unpersist()
-    return out
+    path = scratch_path(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

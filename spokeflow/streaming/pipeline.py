@@ -31,7 +31,7 @@ from pyspark.sql.utils import AnalysisException
 from ..operators import kpis
 from ..operators.batches import BATCH_SCHEMA, batch_calendar, collect_batches, target_batches
 from ..operators.fact import build_fact
-from ..operators.keys import assign_surrogate_keys, bounded_broadcast
+from ..operators.keys import assign_surrogate_keys
 from ..operators.scd2 import dimension_rows, new_versions, with_validity
 from ..operators.validation import clean_feed
 from ..plans.warehouse import Warehouse, audit_log, kept_rows, with_batches
@@ -106,17 +106,16 @@ def load_state(spark: SparkSession, state: str) -> Warehouse | None:
     batches = spark.createDataFrame(rows, BATCH_SCHEMA)
     kept = {s.name: _committed(_read(spark, _path(state, "kept", s.name)), epochs)
             for s in ALL_DOMAINS}
-    dims, dim_rows = {}, {}
+    dims = {}
     for s in DIMENSION_DOMAINS:
         v = _committed(_read(spark, _path(state, "dims", s.name)), epochs)
         dims[s.name] = with_validity(v.drop("_end_seq", "effective_to", "effective_from",
                                             "is_current"), s) if v is not None else None
-        dim_rows[s.name] = dims[s.name].count() if v is not None else 0
     fact = _committed(_read(spark, _path(state, "fact")), epochs)
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     return Warehouse(spark=spark, batch_rows=rows, batches=batches,
                      targets=target_batches(batches), calendar=batch_calendar(spark, rows),
-                     feeds={}, kept=kept, dims=dims, dim_rows=dim_rows, fact=fact,
+                     feeds={}, kept=kept, dims=dims, load_fact=lambda: fact,
                      started=now, finished=now)
 
 
@@ -203,7 +202,7 @@ def advance(spark: SparkSession, state: str, feeds: dict[str, DataFrame], epoch:
                 for s in ALL_DOMAINS}
 
     # Dimensions: new versions seeded with each key's current version.
-    dims, dim_rows = {}, {}
+    dims = {}
     for spec in DIMENSION_DOMAINS:
         old = prior.dims.get(spec.name) if prior else None
         seed = None if old is None else old.where(F.col("is_current")).select(
@@ -214,7 +213,6 @@ def advance(spark: SparkSession, state: str, feeds: dict[str, DataFrame], epoch:
         _write(added.withColumn("_epoch", F.lit(epoch)), _path(state, "dims", spec.name))
         stored = _stored(spark, _path(state, "dims", spec.name), added, reg)
         dims[spec.name] = materialize(with_validity(stored, spec))
-        dim_rows[spec.name] = dims[spec.name].count()
 
     # Fact: passing rentals whose id is not loaded yet, bound to current versions.
     old_fact = prior.fact if prior else None
@@ -222,15 +220,15 @@ def advance(spark: SparkSession, state: str, feeds: dict[str, DataFrame], epoch:
     start = 1
     if old_fact is not None:
         ids = kept_new[RENTALS.name].where(F.col("dq_passed")).select("rental_id").distinct()
-        known = old_fact.select("rental_id").join(bounded_broadcast(ids), "rental_id", "left_semi")
+        known = old_fact.select("rental_id").join(ids, "rental_id", "left_semi")
         start = (old_fact.agg(F.max("rental_sk")).first()[0] or 0) + 1
-    added = build_fact(kept_new[RENTALS.name], dims, dim_rows, start, known)
+    added = build_fact(kept_new[RENTALS.name], dims, start, known)
     _write(added.withColumn("_epoch", F.lit(epoch)), _path(state, "fact"))
     fact = _stored(spark, _path(state, "fact"), added, reg)
 
     wh = Warehouse(spark=spark, batch_rows=all_rows, batches=batches,
                    targets=target_batches(batches), calendar=batch_calendar(spark, all_rows),
-                   feeds={}, kept=kept_all, dims=dims, dim_rows=dim_rows, fact=fact,
+                   feeds={}, kept=kept_all, dims=dims, load_fact=lambda: fact,
                    started=started, finished=started)
     _write_snapshots(wh, new_batches, state)
 

@@ -5,6 +5,9 @@ import os
 import pytest
 
 from spokeflow.plans import queries as Q
+from spokeflow.plans.warehouse import build_warehouse
+from spokeflow.sources.tables import read_feeds
+from spokeflow.specs import ALL_DOMAINS
 
 JOBS = ["validate_rentals", "curate_station_dim", "load_rental_fact", "kpi_station_availability",
         "kpi_rider_engagement", "refresh_kpi_snapshots", "station_departures_daily",
@@ -28,3 +31,16 @@ def test_departures_reduced_before_station_lookup(spark, data_dir):
     # The aggregate over rides sits below the join to the station keys.
     join_at = text.find("Join")
     assert join_at >= 0 and "Aggregate" in text[join_at:]
+
+
+def test_station_validation_builds_no_other_layer(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    wh = build_warehouse(spark, read_feeds(spark, root, ALL_DOMAINS))
+    wh.validated("stations").collect()
+    assert set(wh.kept) == {"stations"} and not wh.dims and "fact" not in vars(wh)
+
+
+def test_daily_availability_filters_the_stored_rides(spark, data_dir):
+    text = plan_text(Q.kpi_station_availability(spark, os.path.join(data_dir, "sf0.001")))
+    scan = next(line for line in text.splitlines() if "FileScan" in line and "start_station_sk" in line)
+    assert "EqualTo(date_sk" in scan and "device_info" not in scan
