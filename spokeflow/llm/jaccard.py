@@ -1,10 +1,11 @@
 """Groups documents whose word shingles overlap: an exact Jaccard similarity join.
 
 Documents with the same shingles form one class, so copies cost nothing more.
-Every class puts its shingles in one global order, rare ones first.  Two classes
-can only be similar if they share one of their first shingles, so those make
-the index.  Its lists are sorted by set size; neighbours within the size limit
-are chained, which gives candidate groups without writing out pairs.
+Hash ranges cut every set into parts, more of them than shingles in which two
+similar sets can differ: similar sets have equal parts, and one of those is among
+the fullest parts of both.  The fullest parts make the index.  Its lists are
+sorted by set size; neighbours within the size limit are chained, which gives
+candidate groups without writing out pairs.
 
 Inside a group, set relations save work.  Index lists are ordered by size, and
 a set reads only the block of positions whose sizes fit.  A set that resembles
@@ -34,9 +35,11 @@ from .components import Forest, components
 
 WIDTH = 5
 PERCENT = 80
-BUCKETS = 1 << 20
-CHUNK = 1 << 12
-CELL_ROWS = 2048
+# Ratio between the smallest sizes of neighbouring size classes.
+CLASS_RATIO = 1.5
+# What a task compares at most, in shingles; a set counts as LEAST_LOAD or more.
+CELL_LOAD = 1 << 19
+LEAST_LOAD = 256
 
 MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 
@@ -62,82 +65,76 @@ def set_name(s: np.ndarray) -> bytes:
     return xxhash.xxh3_128_digest(s.tobytes())
 
 
-def bucket_of(s: np.ndarray) -> np.ndarray:
-    return (s >> np.uint64(64 - BUCKETS.bit_length() + 1)).astype(np.int64)
+def class_starts(largest: int) -> list[int]:
+    """The smallest size of each size class, up to the first above ``largest``."""
+    starts = [1]
+    while starts[-1] <= largest:
+        starts.append(max(starts[-1] + 1, int(starts[-1] * CLASS_RATIO)))
+    return starts
 
 
-def bucket_counts(docs: DataFrame, width: int) -> np.ndarray:
-    """How many shingles of the corpus fall in each of a fixed number of hash buckets.
+def index_parts(s: np.ndarray, percent: int) -> np.ndarray:
+    """Names of parts of the sorted set ``s``; similar sets have one in common.
 
-    Tasks count into one array each; the arrays are added chunk by chunk, a
-    bounded number at a time.
+    A set of n shingles and one similar to it differ in (100 - percent) / percent * n
+    at most, so of all parts that many may differ.  In any common order of parts,
+    one more from the start of both sets must then include an equal one; the order
+    puts full parts first, which unlike sets hardly ever share.  The number of
+    parts belongs to the size class of the smaller set, so a set is cut once for
+    each class whose sets can be similar to it.
     """
-
-    def count(batches):
-        hashes, counts = WordHasher(), np.zeros(BUCKETS, np.int64)
-        for batch in batches:
-            found, size = [], 0
-            for text in batch.column("text"):
-                found.append(all_shingles(text.as_py(), hashes, width))
-                size += len(found[-1])
-                if size > BUCKETS:
-                    counts += np.bincount(bucket_of(np.concatenate(found)), minlength=BUCKETS)
-                    found, size = [], 0
-            if found:
-                counts += np.bincount(bucket_of(np.concatenate(found)), minlength=BUCKETS)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(range(BUCKETS // CHUNK), pa.int32()),
-             pa.array([c.astype("<i8").tobytes() for c in counts.reshape(-1, CHUNK)], pa.binary())],
-            ["chunk", "counts"])
-
-    def add(table: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(c.as_py(), "<i8") for c in table["counts"])
-        return table.slice(0, 1).set_column(table.schema.get_field_index("counts"), "counts",
-                                            pa.array([total.tobytes()], pa.binary()))
-
-    parts = (docs.select(text_bytes()).mapInArrow(count, "chunk int, counts binary")
-             .withColumn("some", F.shiftright(F.spark_partition_id(), 6)))
-    some = parts.groupBy("chunk", "some").applyInArrow(add, "chunk int, counts binary, some int")
-    rows = some.groupBy("chunk").applyInArrow(add, "chunk int, counts binary, some int").collect()
-    return np.concatenate([np.frombuffer(r["counts"], "<i8") for r in sorted(rows, key=lambda r: r["chunk"])]
-                          or [np.zeros(BUCKETS, np.int64)])
+    n = len(s)
+    if not n:
+        return s
+    starts, found = class_starts(n), []
+    mixed = (s ^ s >> np.uint64(31)) * MIX[1]
+    total = np.append(np.uint64(0), np.cumsum(mixed ^ mixed >> np.uint64(29), dtype=np.uint64))
+    differ = (100 - percent) * n // percent
+    for i in range(len(starts) - 2, -1, -1):
+        top = 100 * (starts[i + 1] - 1) // percent
+        if n > top:
+            break
+        parts = (100 - percent) * top // percent + top // 20 + 3
+        at = ((s >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+        size = np.bincount(at, minlength=parts)
+        end = np.cumsum(size)
+        name = (total[end] - total[end - size]) * MIX[0] + np.arange(parts, dtype=np.uint64) * MIX[2] + np.uint64(i)
+        name = (name ^ name >> np.uint64(32)) * MIX[1]
+        found.append(name[np.lexsort((name, -size))[:differ + 1]])
+    return np.concatenate(found)
 
 
 def heads(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Per document: n_shingles, a 128-bit name of its set, and its rarest shingles,
-    as many as any similar set must share one of."""
-    counts = bucket_counts(docs, width)
+    """Per document: n_shingles, a 128-bit name of its set, and the parts that index it."""
 
     def start():
         hashes = WordHasher()
 
         def work(text: bytes) -> tuple:
             s = shingles(text, hashes, width)
-            first = len(s) - -(-percent * len(s) // 100) + 1 if len(s) else 0
-            order = np.lexsort((s, counts[bucket_of(s)]))[:first]
-            return len(s), set_name(s), s[order].astype(np.int64)
+            return len(s), set_name(s), index_parts(s, percent).view(np.int64)
 
         return work
 
     return map_text(docs.select("doc_id", text_bytes()),
-                    "n_shingles bigint, name binary, first array<bigint>", start)
+                    "n_shingles bigint, name binary, parts array<bigint>", start)
 
 
 def candidate_edges(classes: DataFrame, percent: int) -> DataFrame:
-    """Chains (a, b) of classes that share a first shingle and are near in size.
+    """Chains (a, b) of classes that share an index part and are near in size.
 
-    The index is range-partitioned by shingle and size, so a very common shingle
+    The index is range-partitioned by part and size, so a very common part
     is spread over tasks; what lies at the ends of partitions is chained after.
     """
-    index = (classes.select(F.explode("first").alias("shingle"), F.col("n_shingles").alias("n"), "id")
-             .repartitionByRange("shingle", "n", "id").sortWithinPartitions("shingle", "n", "id"))
+    index = (classes.select(F.explode("parts").alias("part"), F.col("n_shingles").alias("n"), "id")
+             .repartitionByRange("part", "n", "id").sortWithinPartitions("part", "n", "id"))
 
     def chain(batches):
         last = first = None
         for batch in batches:
             if not batch.num_rows:
                 continue
-            t, n, i = (batch.column(c).to_numpy() for c in ("shingle", "n", "id"))
+            t, n, i = (batch.column(c).to_numpy() for c in ("part", "n", "id"))
             if last:
                 t, n, i = (np.concatenate(([x], y)) for x, y in zip(last, (t, n, i)))
             first = first or (t[0], n[0], i[0])
@@ -145,17 +142,17 @@ def candidate_edges(classes: DataFrame, percent: int) -> DataFrame:
             near = (t[1:] == t[:-1]) & (100 * n[:-1] >= percent * n[1:])
             a, b = i[:-1][near], i[1:][near]
             yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.nulls(len(a), pa.int64()),
-                                              pa.nulls(len(a), pa.int64())], ["a", "b", "shingle", "n"])
+                                              pa.nulls(len(a), pa.int64())], ["a", "b", "part", "n"])
         if last:
             t, n, i = zip(first, last)
             yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (i, i, t, n)],
-                                             ["a", "b", "shingle", "n"])
+                                             ["a", "b", "part", "n"])
 
-    edges = staged(index.mapInArrow(chain, "a bigint, b bigint, shingle bigint, n bigint"), "chains")
+    edges = staged(index.mapInArrow(chain, "a bigint, b bigint, part bigint, n bigint"), "chains")
     # Two rows per partition.
-    ends = sorted((r["shingle"], r["n"], r["a"]) for r in edges.where("shingle is not null").collect())
+    ends = sorted((r["part"], r["n"], r["a"]) for r in edges.where("part is not null").collect())
     across = [(x[2], y[2]) for x, y in zip(ends, ends[1:]) if x[0] == y[0] and x[2] != y[2]]
-    return (edges.where("shingle is null").select("a", "b")
+    return (edges.where("part is null").select("a", "b")
             .unionByName(edges.sparkSession.createDataFrame(across, "a bigint, b bigint")))
 
 
@@ -224,15 +221,14 @@ def tasks_of(groups: DataFrame, percent: int) -> DataFrame:
     every such pair of cells is a task.
     """
     size_class = F.floor(F.log(F.col("n_shingles").cast("double")) / math.log(100 / percent) + 1e-9)
-    sized = groups.withColumn("class", size_class)
-    count = sized.groupBy("root").agg(F.count(F.lit(1)).alias("of_group"))
-    sized = sized.join(count, "root")
-    small = sized.where(F.col("of_group") <= CELL_ROWS)
-    bundles = max(1, -(-small.count() // CELL_ROWS))
+    sized = groups.withColumn("class", size_class).withColumn("load", F.greatest("n_shingles", F.lit(LEAST_LOAD)))
+    sized = sized.join(sized.groupBy("root").agg(F.sum("load").alias("of_group")), "root")
+    small = sized.where(F.col("of_group") <= CELL_LOAD)
+    bundles = (small.agg(F.sum("load")).first()[0] or 0) // CELL_LOAD + 1
     together = small.select(F.concat(F.lit("s"), F.pmod(F.xxhash64("root"), F.lit(bundles))).alias("task"), "id")
-    large = sized.where(F.col("of_group") > CELL_ROWS)
-    cells = (large.groupBy("root", "class").agg(F.count(F.lit(1)).alias("n"))
-             .withColumn("cells", F.ceil(F.col("n") / CELL_ROWS).cast("int")).drop("n"))
+    large = sized.where(F.col("of_group") > CELL_LOAD)
+    cells = (large.groupBy("root", "class")
+             .agg(F.ceil(F.sum("load") / CELL_LOAD).cast("int").alias("cells")))
     next_ = lambda by, name: cells.select("root", (F.col("class") + by).alias("class"), F.col("cells").alias(name))
     split = (large.join(cells, ["root", "class"]).join(next_(-1, "above"), ["root", "class"], "left")
              .join(next_(1, "below"), ["root", "class"], "left")
@@ -255,7 +251,7 @@ def near_copies(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) ->
     """
     rows = staged(heads(docs, width, percent), "heads")
     classes = staged(rows.where("n_shingles > 0").groupBy("name", "n_shingles")
-                     .agg(F.min("doc_id").alias("doc_id"), F.first("first").alias("first"))
+                     .agg(F.min("doc_id").alias("doc_id"), F.first("parts").alias("parts"))
                      .withColumn("id", F.monotonically_increasing_id()), "classes")
     groups = components(candidate_edges(classes, percent))
     members = staged(classes.join(groups, "id").select("id", "doc_id", "name", "n_shingles", "root"), "groups")

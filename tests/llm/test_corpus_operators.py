@@ -139,9 +139,26 @@ def test_flight_in_blocks_keeps_sums(monkeypatch, docs, spark):
     assert all(abs(taken / target - 1) < 0.01 for taken, target in total.values())
 
 
-@pytest.mark.parametrize("cell_rows", [3, 2048])
-def test_near_copies(monkeypatch, docs, odd, rows, cell_rows):
-    monkeypatch.setattr(jaccard, "CELL_ROWS", cell_rows)
+@pytest.mark.parametrize("percent", [50, 80, 90])
+def test_similar_sets_share_an_index_part(percent):
+    draw, tried = np.random.default_rng(1), 0
+    for _ in range(2000):
+        size = int(np.exp(draw.uniform(0, 7)))
+        differ = int(draw.integers(0, (100 - percent) * size // percent + 1))
+        gone = min(int(draw.integers(0, differ + 1)), size - 1)
+        a = draw.integers(0, 1 << 64, size, np.uint64)
+        b = np.unique(np.concatenate([a[gone:], draw.integers(0, 1 << 64, differ - gone, np.uint64)]))
+        a = np.unique(a)
+        both = len(np.intersect1d(a, b))
+        if 100 * both >= percent * (len(a) + len(b) - both):
+            tried += 1
+            assert np.intersect1d(jaccard.index_parts(a, percent), jaccard.index_parts(b, percent)).size
+    assert tried > 1000
+
+
+@pytest.mark.parametrize("cell_load", [3 * jaccard.LEAST_LOAD, jaccard.CELL_LOAD])
+def test_near_copies(monkeypatch, docs, odd, rows, cell_load):
+    monkeypatch.setattr(jaccard, "CELL_LOAD", cell_load)
     sets = {}
     for i, text, *_ in rows:
         w = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
