@@ -4,9 +4,10 @@ Base rules count what any reader would call junk: too few words, or too many
 words inside passages that the text repeats.  All other documents get a score:
 the log-likelihood ratio of their hashed n-grams under two multinomials, one of
 trusted documents and one of the whole corpus, divided by the number of
-n-grams.  The n-gram is the last three characters of a word, which carries both
-the language's endings and stray symbols.  A document stays if the score
-reaches a fixed threshold.
+n-grams.  The n-grams are every three adjacent characters of the text, with one
+space between words and at both ends, so each part of a word and each stray
+symbol counts.  A document stays if the score reaches a fixed threshold and few
+of its words repeat the word before, which so short n-grams hardly show.
 
 Defined results: null text has no words and fails; rows that repeat are judged
 alike; null ids are kept; other columns are ignored; without trusted documents
@@ -22,8 +23,7 @@ from pyspark.sql import functions as F
 
 from .common import SPACES, WORD_PATTERN
 
-ENDING = 3
-BUCKETS = 4096
+BUCKETS = 16_384
 THRESHOLD = -0.5
 # Most trusted documents that the target multinomial is learnt from.
 TRUSTED_ROWS = 20_000
@@ -35,8 +35,14 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(text, f"[{SPACES}]+"), "")
 
 
-def buckets_of(words: Column, buckets: int) -> Column:
-    return F.transform(words, lambda w: F.pmod(F.xxhash64(F.substring(w, -ENDING, ENDING)), F.lit(buckets)).cast("int"))
+def ngrams_of(words: Column) -> Column:
+    """Every three adjacent characters of the words with single spaces around them."""
+    spaced = F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" "))
+    return F.regexp_extract_all(spaced, F.lit("(?s)(?=(...))"), F.lit(1))
+
+
+def bucket_of(ngram: Column, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(ngram), F.lit(buckets)).cast("int")
 
 
 def ngram_weights(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS,
@@ -52,8 +58,8 @@ def ngram_weights(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS,
               .withColumn("_trusted", F.lit(1)))
     counts = (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
               .join(F.broadcast(chosen), "doc_id", "left")
-              .select("_trusted", F.explode(buckets_of(words_of(F.col("text")), buckets)).alias("bucket"))
-              .groupBy("bucket").agg(F.count(F.lit(1)).alias("raw"), F.count("_trusted").alias("target")))
+              .select("_trusted", F.explode(ngrams_of(words_of(F.col("text")))).alias("ngram"))
+              .groupBy(bucket_of(F.col("ngram"), buckets).alias("bucket")).agg(F.count(F.lit(1)).alias("raw"), F.count("_trusted").alias("target")))
     rows = counts.collect()  # one row per bucket at most
     raw, target = sum(r["raw"] for r in rows), sum(r["target"] for r in rows)
     weights = [0.0] * buckets
@@ -86,20 +92,26 @@ def judge(docs: DataFrame, weights: list[float], threshold: float = THRESHOLD,
           keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """The ``keep`` columns of every document with its counts, score, base_failed and kept."""
     table = F.split(F.lit(",".join(map(repr, weights))), ",").cast("array<double>")
-    score = F.aggregate(buckets_of(F.col("words"), len(weights)), F.lit(0.0), lambda a, b: a + F.get(table, b))
+    score = F.aggregate(ngrams_of(F.col("words")), F.lit(0.0), lambda a, g: a + F.get(table, bucket_of(g, len(weights))))
+    echoes = F.size(F.filter("words", lambda w, i: F.coalesce(w == F.get("words", i - 1), F.lit(False))))
     lines = F.filter(F.split("_text", "\n"), lambda x: F.length(F.btrim(x, F.lit(" \t\x0b\f\r"))) > 0)
     kept = [F.col(c).alias(f"_keep_{i}") for i, c in enumerate(keep)]
     frame = (docs.select(*kept, F.coalesce("text", F.lit("")).alias("_text"))
              .withColumn("words", words_of(F.col("_text"))).withColumn("_lines", lines))
     n = F.size("words").cast("bigint")
+    chars = F.length(F.array_join("words", "")).cast("bigint")
     return (repeated_words(frame)
             .select(*[F.col(f"_keep_{i}").alias(c) for i, c in enumerate(keep)], n.alias("n_words"),
-                    F.length(F.array_join("words", "")).cast("bigint").alias("word_chars"),
+                    chars.alias("word_chars"),
                     F.regexp_count("_text", F.lit(SYMBOLS)).cast("bigint").alias("n_symbols"),
                     (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("bigint").alias("n_dup_lines"),
-                    "n_repeat_words", F.coalesce(score / F.nullif(n, F.lit(0)), F.lit(0.0)).alias("score"))
+                    "n_repeat_words", echoes.alias("_echoes"),
+                    # As many n-grams as characters and spaces between words.
+                    F.when(n > 0, score / (chars + n - 1)).otherwise(0.0).alias("score"))
             .withColumn("base_failed", (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words")))
-            .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= threshold)))
+            .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= threshold)
+                        & (100 * F.col("_echoes") <= 20 * F.col("n_words")))
+            .drop("_echoes"))
 
 
 BASE_SQL = rf"""

@@ -11,6 +11,7 @@ from collections import Counter
 import duckdb
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from spokeflow.llm import exact, jaccard, mixing, packing, passages, quality, secrets, token_counts, toxicity, urls
 from spokeflow.llm.queries import PIECES_FILE, tokenizer_json
@@ -78,6 +79,22 @@ def test_quality_counts_and_verdict(spark, docs, odd):
     assert set(quality.ngram_weights(docs, docs.where("false"))) == {0.0}
 
 
+def test_quality_reads_the_whole_text(spark):
+    # Made-up prose; junk has signs before its words, or says every word twice.
+    draw = random.Random(8)
+    words = ["".join(draw.choices("aeilnorst", k=draw.randint(3, 7))) for _ in range(300)]
+    texts = [draw.choices(words, k=60) for _ in range(90)]
+    texts[60:75] = [[draw.choice(["###", "%%%", "&&&"]) + w for w in t] for t in texts[60:75]]
+    texts[75:] = [[w for w in t for _ in range(2)] for t in texts[75:]]
+    table = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    weights = quality.ngram_weights(table, table.where("doc_id < 40").select("doc_id"))
+    got = quality.judge(table, weights).collect()
+    assert sorted(r["doc_id"] for r in got if r["kept"]) == list(range(60))
+    assert not any(r["base_failed"] for r in got)
+    ngrams = spark.range(1).select(quality.ngrams_of(quality.words_of(F.lit(" é\n b☃ "))).alias("n")).first()["n"]
+    assert ngrams == [" é ", "é b", " b☃", "b☃ "]
+
+
 def test_packing_is_whole_and_tight(docs, odd, rows):
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_str(tokenizer_json())
