@@ -37,6 +37,7 @@ MOST_ENTRIES = 300  # the size of the lexicon bounds that of the automaton
 CONTEXT = 8        # words on either side that may open and close a quotation
 QUOTES = re.compile("[\"“”„«»]")
 LETTERS = re.compile(r"[^\W\d_]+")
+INNER = re.compile(r"[^\W_](?:.*[^\W_])?")
 
 
 class FuzzyLexicon:
@@ -105,22 +106,26 @@ class Terms(dict):
     def __init__(self, entries: list[str]):
         self.lexicon = FuzzyLexicon(entries)
 
-    def __missing__(self, word: str) -> tuple[str, int] | None:
+    def __missing__(self, word: str) -> tuple[tuple[str, int], ...]:
+        """The entries in each run of letters, and in the word with the digits and signs between them."""
         if len(self) >= 300_000:
             self.clear()
-        letters = LETTERS.search(word)
-        value = self[word] = self.lexicon.match(letters[0]) if letters else None
+        edits: dict[str, int] = {}
+        for part in {*LETTERS.findall(word), *INNER.findall(word)}:
+            if hit := self.lexicon.match(part):
+                edits[hit[0]] = min(hit[1], edits.get(*hit))
+        value = self[word] = tuple(edits.items())
         return value
 
     def of(self, text: bytes) -> list[str]:
         """The ways in which terms occur: ``entry/edits/quoted``."""
         words = text.decode("utf-8", "replace").lower().split()
         found = set()
-        for i, hit in enumerate(map(self.__getitem__, words)):
-            if hit:
+        for i, hits in enumerate(map(self.__getitem__, words)):
+            if hits:
                 before = sum(len(QUOTES.findall(w)) for w in words[max(0, i - CONTEXT):i])
                 after = any(QUOTES.search(w) for w in words[i:i + CONTEXT + 1])
-                found.add(f"{hit[0]}/{hit[1]}/{int(before % 2 == 1 and after)}")
+                found.update(f"{entry}/{edits}/{int(before % 2 == 1 and after)}" for entry, edits in hits)
         return sorted(found)
 
 

@@ -251,6 +251,13 @@ def test_fuzzy_lexicon_equals_edit_distance():
         assert (lexicon.match(word) is not None) == any(within_one(e, word) for e in entries), word
 
 
+def test_terms_inside_words_with_signs():
+    # Made-up spellings for the test.
+    terms = toxicity.Terms(["idiot", "clown"])
+    assert [terms.of(t.encode()) for t in ("l'idiot", "id1ot", "(cl0wn)", "idiot-clown!", "4 x-y")] == [
+        ["idiot/0/0"], ["idiot/1/0"], ["clown/1/0"], ["clown/0/0", "idiot/0/0"], []]
+
+
 def test_url_rules(spark):
     pages = [(1, "https://www.Example.org/es/a?x"), (2, "http://example.org/en/12#y"), (3, "http://my-example.org/en/1"),
              (4, "https://a.com/de/"), (5, "https://a.com/fr/x"), (6, "https://a.net/de/"), (7, "https://org"),
