@@ -28,14 +28,15 @@ def named(rows: DataFrame, content: list[str]) -> DataFrame:
     return rows.join(names, content).drop(*content)
 
 
-def text_names(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def text_names(docs: DataFrame, block_bytes: int = BLOCK_BYTES, row: str | None = None) -> DataFrame:
     """One row per document: row, doc_id, sha256 (binary), and the identity
     (levels, name) that exactly the documents with the same text share.
 
-    ``row`` numbers the rows of ``docs`` in their present order.
+    ``row`` is the column of that name in ``docs``, or else numbers its rows.
     """
+    number = F.monotonically_increasing_id() if row is None else F.col(row)
     size = F.octet_length("text")
-    blocks = (docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", text_bytes())
+    blocks = (docs.select(number.alias("row"), "doc_id", text_bytes())
               .withColumn("sha256", F.unhex(F.sha2("text", 256)))
               .withColumn("blocks", F.greatest(F.lit(1), F.ceil(size / block_bytes)).cast("int"))
               .withColumn("at", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
@@ -59,12 +60,12 @@ def text_names(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
         levels += 1
 
 
-def exact_copies(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def exact_copies(docs: DataFrame, block_bytes: int = BLOCK_BYTES, row: str | None = None) -> DataFrame:
     """One row per document: row, doc_id, keep_id, group_size, kept, text_sha256.
 
     Of equal texts the row with the largest doc_id stays.
     """
-    names = text_names(docs, block_bytes)
+    names = text_names(docs, block_bytes, row)
     identity = ["levels", "name"]
     groups = names.groupBy(*identity).agg(F.max(F.struct("doc_id", "row")).alias("keep"),
                                           F.count(F.lit(1)).alias("group_size"))
@@ -74,10 +75,11 @@ def exact_copies(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
-    """``docs``, a stored table, with one row for each distinct text, all columns as they are."""
-    kept = exact_copies(docs).where("kept").select(F.col("row").alias("_row"))
-    return (docs.withColumn("_row", F.monotonically_increasing_id())
-            .join(kept, "_row", "left_semi").select(*docs.columns))
+    """``docs`` with one row for each distinct text, all columns as they are."""
+    # Stored with their numbers: another job may split the files differently and number anew.
+    numbered = staged(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    kept = exact_copies(numbered, row="_row").where("kept").select(F.col("row").alias("_row"))
+    return numbered.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 COPIES_SQL = """

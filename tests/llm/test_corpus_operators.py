@@ -69,6 +69,20 @@ def test_exact_copies(spark, docs, odd):
     assert len(again) == 26 and len({r["text_sha256"] for r in again}) == sum(r["kept"] for r in again)
 
 
+def test_exact_copies_when_files_are_split_anew(spark, docs, rows):
+    kept = exact.drop_exact_copies(docs)
+    settings = {"spark.sql.files.minPartitionNum": "1", "spark.sql.files.openCostInBytes": "0"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        got = [r["text"] or "" for r in kept.collect()]
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    assert sorted(got) == sorted({r[1] or "" for r in rows})
+
+
 def test_quality_counts_and_verdict(spark, docs, odd):
     weights = quality.ngram_weights(docs, docs.where("doc_id > 30").select("doc_id"))
     got = quality.judge(docs, weights)
