@@ -29,11 +29,10 @@ from .jaccard import all_shingles
 # Most labelled documents that are learnt from.
 LABELLED_ROWS = 20_000
 STEM = (4, 7)      # lengths of beginnings that may be lexicon entries
-LEAST_DOCS = 4     # toxic documents that an entry needs,
-LEAST_SHARE = 0.01  # and their share of all toxic documents
+LEAST_DOCS = 4     # toxic documents that an entry needs
 LEAST_ODDS = 3.5   # log odds of an entry, toxic against clean
 LEAST_WEIGHT = 2.0  # ways to occur that tell less are ignored
-MOST_ENTRIES = 300  # the size of the lexicon bounds that of the automaton
+MOST_MEMBERS = 500_000  # trie nodes in all remembered states of the automaton
 CONTEXT = 8        # words on either side that may open and close a quotation
 QUOTES = re.compile("[\"“”„«»]")
 LETTERS = re.compile(r"[^\W\d_]+")
@@ -54,6 +53,11 @@ class FuzzyLexicon:
                     self.entry.append(None)
                 node = self.next[node][c]
             self.entry[node] = entry
+        self.forget()
+
+    def forget(self) -> None:
+        """Starts again without remembered states, which are made anew when texts need them."""
+        self.size = 0
         self.states: dict[frozenset, int] = {}
         self.moves: list[dict[str, int]] = []
         self.members: list[frozenset] = []
@@ -71,6 +75,7 @@ class FuzzyLexicon:
             self.states[key] = len(self.moves)
             self.moves.append({})
             self.members.append(key)
+            self.size += len(key)
             hits = [(edits, self.entry[node]) for node, edits in nodes.items() if self.entry[node]]
             self.found.append(min(hits)[::-1] if hits else None)
         return self.states[key]
@@ -90,6 +95,8 @@ class FuzzyLexicon:
 
     def match(self, word: str) -> tuple[str, int] | None:
         """The entry that the word begins with and its edits, exact ones first."""
+        if self.size > MOST_MEMBERS:
+            self.forget()
         state, best = self.start, None
         for c in word:
             state = self.moves[state].get(c) if c in self.moves[state] else self.move(state, c)
@@ -164,13 +171,13 @@ def learn(docs: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS) -> tupl
         return (frame.select("toxic", F.explode("found").alias("f")).groupBy("f")
                 .agg(F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("c")))
 
-    counted = (odds(map_text(known, "found array<string>", lambda: stems)).where(F.col("t") >= max(LEAST_DOCS, LEAST_SHARE * toxic))
+    counted = (odds(map_text(known, "found array<string>", lambda: stems)).where(F.col("t") >= LEAST_DOCS)
                .where(F.log((F.col("t") + 0.5) / (toxic + 1)) - F.log((F.col("c") + 0.5) / (clean + 1)) >= LEAST_ODDS)
-               .orderBy(F.desc("t"), "f").limit(20 * MOST_ENTRIES).collect())
+               .collect())  # bounded by the number of labelled documents
     toxic_docs = {r["f"]: r["t"] for r in counted}
     # The shortest beginning stands for all longer ones.
     shortest = [f for f in toxic_docs if not any(f[:k] in toxic_docs for k in range(STEM[0], len(f)))]
-    entries = sorted(shortest, key=lambda f: (-toxic_docs[f], f))[:MOST_ENTRIES]
+    entries = sorted(shortest, key=lambda f: (-toxic_docs[f], f))
     ways = odds(map_text(known, "found array<string>", lambda: lambda t, terms=Terms(entries): (terms.of(t),)))
     weights = {r["f"]: log_odds(r["t"], r["c"], toxic, clean) for r in ways.collect()}
     weights = {f: w if w >= LEAST_WEIGHT else 0.0 for f, w in weights.items()}

@@ -1,6 +1,7 @@
 """The corpus operators against brute force on small tables with odd rows."""
 
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -272,6 +273,22 @@ def test_terms_inside_words_with_signs():
         ["idiot/0/0"], ["idiot/1/0"], ["clown/1/0"], ["clown/0/0", "idiot/0/0"], []]
 
 
+def test_rare_terms_stay_in_the_lexicon(spark, monkeypatch):
+    # Made-up insults: each of 150 is in 4 of 600 toxic documents.
+    draw = random.Random(6)
+    insults = ["".join(p) for p in draw.sample(list(itertools.product("bdgk", repeat=7)), 150)]
+    plain = ["".join(draw.choices("aeioumnrst", k=5)) for _ in range(300)]
+    texts = [" ".join(draw.choices(plain, k=12) + [insults[i % 150]] * (i < 600)) for i in range(3300)]
+    table = spark.createDataFrame([(i, t, int(i < 600)) for i, t in enumerate(texts)], "doc_id long, text string, toxic int")
+    entries, *_ = toxicity.learn(table, table.select("doc_id", "toxic"))
+    assert all(any(w.startswith(e) for e in entries) for w in insults)
+    whole = toxicity.FuzzyLexicon(entries)
+    expected = [whole.match(w[1:]) for w in insults]
+    monkeypatch.setattr(toxicity, "MOST_MEMBERS", 100)
+    small = toxicity.FuzzyLexicon(entries)
+    assert [small.match(w[1:]) for w in insults] == expected
+
+
 def test_url_rules(spark):
     pages = [(1, "https://www.Example.org/es/a?x"), (2, "http://example.org/en/12#y"), (3, "http://my-example.org/en/1"),
              (4, "https://a.com/de/"), (5, "https://a.com/fr/x"), (6, "https://a.net/de/"), (7, "https://org"),
