@@ -10,7 +10,7 @@ by ``_epoch`` (the micro-batch that wrote them):
     audit/          one row per executed step
     kpi/<name>/     snapshots, partitioned by snapshot_date (a day's last run wins)
     purged/         batches whose raw rows were consumed
-    files/          delivered files that were consumed, with their row counts
+    files/          delivered files that were consumed, with their row counts and contents
 
 A retried micro-batch rewrites exactly its own ``_epoch`` partitions (dynamic
 partition overwrite) and readers ignore epochs that never committed, so a
@@ -24,7 +24,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -73,9 +73,9 @@ def _path(state: str, *parts: str) -> str:
     return os.path.join(state, *parts)
 
 
-def _read(spark: SparkSession, path: str) -> DataFrame | None:
+def _read(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
     try:
-        return spark.read.parquet(path)
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
     except AnalysisException:
         return None
 
@@ -136,31 +136,41 @@ def _stored(spark: SparkSession, path: str, like: DataFrame, epochs: DataFrame)
 
 
 FILE_KEY = ["domain", "_load_id", "_source_file"]
+# Files recorded without their content have null there.
+FILES_SCHEMA = "domain string, _load_id string, _source_file string, rows long, content decimal(38,0), _epoch int"
+
+
+def content(rows: DataFrame) -> Column:
+    """A sum of row hashes: equal for the same delivered rows in any order."""
+    values = F.to_json(F.struct(*[c for c in rows.columns if c not in ("_load_id", "_loaded_at", "_source_file")]))
+    return F.sum(F.xxhash64(values).cast("decimal(20,0)")).cast("decimal(38,0)")
 
 
 def unconsumed(spark: SparkSession, state: str,
                feeds: dict[str, DataFrame]) -> tuple[dict[str, DataFrame], DataFrame]:
-    """The feeds without the delivered files that ``state`` has, and the new files' row counts.
+    """The feeds without the delivered files that ``state`` has, and the new files' row counts and contents.
 
-    A batch may arrive in parts: its other files are still new.  More rows of a
-    file that was consumed before would be lost or counted twice, so they are an error.
+    A batch may arrive in parts: its other files are still new.  Other rows of a
+    file that was consumed before would be lost or counted twice, so they are an
+    error; only the same rows again are a replay.
     """
     counts = None
     for name, rows in feeds.items():
-        part = (rows.groupBy("_load_id", "_source_file").agg(F.count(F.lit(1)).alias("rows"))
+        part = (rows.groupBy("_load_id", "_source_file").agg(F.count(F.lit(1)).alias("rows"), content(rows).alias("content"))
                 .withColumn("domain", F.lit(name)))
         counts = part if counts is None else counts.unionByName(part)
     counts = materialize(counts)
     registry = committed_batches(spark, state)
-    done = None if registry is None else _committed(_read(spark, _path(state, "files")),
+    done = None if registry is None else _committed(_read(spark, _path(state, "files"), FILES_SCHEMA),
                                                     registry.select("_epoch").distinct())
     if done is None:
         return feeds, counts
-    more = (counts.join(done.select(*FILE_KEY, F.col("rows").alias("_before")), FILE_KEY)
-            .where(F.col("rows") > F.col("_before")).first())
-    if more:
-        raise ValueError(f"{more['_source_file']} of batch {more['_load_id']} was consumed with "
-                         f"{more['_before']} rows and now has {more['rows']}")
+    before = done.select(*FILE_KEY, F.col("rows").alias("_before"), F.col("content").alias("_content"))
+    other = (counts.join(before, FILE_KEY)
+             .where((F.col("rows") != F.col("_before")) | (F.col("content") != F.col("_content"))).first())
+    if other:
+        raise ValueError(f"{other['_source_file']} of batch {other['_load_id']} was consumed with "
+                         f"{other['_before']} rows and now has {other['rows']} that are not the same")
     # One row per delivered file.
     fresh = {name: rows.join(F.broadcast(done.where(F.col("domain") == name).select("_load_id", "_source_file")),
                              ["_load_id", "_source_file"], "left_anti").select(*rows.columns)

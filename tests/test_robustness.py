@@ -36,6 +36,14 @@ def test_batch_in_two_parts_loses_nothing(spark, batch, tmp_dir):
         pipeline.advance(spark, parts, longer, 3)
 
 
+def test_other_rows_of_a_consumed_file_are_an_error(spark, batch, tmp_dir):
+    none = {k: v.limit(0) for k, v in batch.items()}
+    first = F.col("station_id") == batch["stations"].agg(F.min("station_id")).first()[0]
+    pipeline.advance(spark, tmp_dir, none | {"stations": batch["stations"].where(~first)}, 0)
+    with pytest.raises(ValueError, match="was consumed with"):
+        pipeline.advance(spark, tmp_dir, none | {"stations": batch["stations"].where(first)}, 1)
+
+
 def test_long_quoted_field_lands(spark):
     long = "x, " * 40_000
     line = f'B1,"{long}",available,2022-01-01,2024-01-01,10.5,50,v1'
