@@ -7,11 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import exact, jaccard, mixing, packing, passages, quality, secrets, token_counts, toxicity, urls
+from . import alignment, exact, jaccard, mixing, packing, passages, quality, secrets, token_counts, toxicity, urls
 from .common import documents
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 PIECES_FILE = "piece_bpe_32k.model"
+BYTE_PAIRS_FILE = "byte_bpe_50k.json"
 
 
 def tokenizer_json(folder: str | None = None) -> str:
@@ -20,6 +21,12 @@ def tokenizer_json(folder: str | None = None) -> str:
         return f.read()
 
 
+def file_bytes(name: str, folder: str | None = None) -> bytes:
+    """A tokenizer's file, read where the driver program runs."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as f:
+        return f.read()
+
+
 def labelled_good(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/labels.parquet").where("quality = 1").select("doc_id")
 
@@ -57,6 +64,12 @@ def count_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return token_counts.count_tokens(documents(spark, folder), pieces)
 
 
+def align_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer line up in every document."""
+    return alignment.alignment_digests(documents(spark, folder), file_bytes(BYTE_PAIRS_FILE).decode(),
+                                       file_bytes(PIECES_FILE))
+
+
 def judge_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Rule and verdict of every page's url."""
     rules = spark.createDataFrame(urls.RULES, "verdict string, host string, path string")
