@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import alignment, exact, jaccard, mixing, packing, passages, quality, secrets, token_counts, toxicity, urls
+from . import alignment, exact, jaccard, mixing, packing, passages, quality, secrets, substrings, token_counts, toxicity, urls
 from .common import documents
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -81,6 +81,11 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return passages.remove_repeated_passages(documents(spark, folder)).drop("kept_text")
 
 
+def remove_repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's bytes without the 50-byte strings that an earlier one has."""
+    return substrings.remove_repeated_substrings(documents(spark, folder)).drop("kept_text")
+
+
 def find_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Spans of credentials in every document."""
     return secrets.find_secrets(documents(spark, folder))
