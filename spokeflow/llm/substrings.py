@@ -6,7 +6,7 @@ suffixes fall into buckets by their first bytes; a bucket is then sorted by the
 in which the suffixes some bytes further on lie, and the finer buckets serve the next
 round, until equal buckets mean 50 equal bytes.  Texts are compared, not hashes.
 
-No task sorts the whole corpus.  The smallest hash among the 25-byte pieces of a string
+No task sorts the whole corpus.  The smallest hash among the 16-byte pieces of a string
 is its anchor; equal strings have equal anchors.  Anchors are counted first, packed as
 sorted differences, and only strings around anchors that occur twice go on.  Each
 task sorts its own texts and settles what it can; of the rest, strings with the same
@@ -26,13 +26,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .common import text_bytes
 
 LENGTH = 50
-GRAM = 5
 # Up to twice as much text is sorted at once: positions fit in 21 bits, three of them in one number.
 PART_BYTES = 1_000_000
 MAP_BITS = 28
@@ -52,19 +52,35 @@ def order_of(key: np.ndarray, bits: int) -> np.ndarray:
     return (mixed & np.uint64((1 << shift) - 1)).astype(np.int64)
 
 
-def bucket_pointers(text: np.ndarray, length: int) -> np.ndarray:
-    """For each position of ``text`` the start of its bucket in suffix order: equal
-    where the next ``length`` bytes are equal."""
+def bucket_pointers(text: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """For each of ``starts`` its bucket in suffix order: equal where ``length`` bytes are equal.
+
+    Each round sorts only suffixes that later rounds look at.
+    """
     n = len(text)
-    padded, gram = np.append(text, np.zeros(GRAM, np.uint8)), np.zeros(n, np.int64)
-    known = min(GRAM, length)
-    for k in range(known):
-        gram = gram << 8 | padded[k:n + k]
     bits = n.bit_length()
-    pointer = np.full(n + length, n)
-    live, key, old = np.arange(n), gram, np.zeros(n, np.int64)
-    width = 8 * known
-    while True:
+    symbol = np.cumsum(np.bincount(text, minlength=256) > 0)
+    symbol_bits = int(symbol[-1]).bit_length()
+    known = min((64 - bits) // symbol_bits, length)
+    steps, reach = [], known
+    while reach < length:
+        steps.append(min(reach, length - reach))
+        reach += steps[-1]
+    needed = np.zeros(n, bool)
+    needed[starts] = True
+    rounds = [needed]
+    for step in reversed(steps):
+        needed = needed.copy()
+        needed[step:] |= rounds[-1][:-step]
+        rounds.append(needed)
+
+    symbols, gram = np.append(symbol[text], np.zeros(known, np.int64)), np.zeros(n, np.int64)
+    for k in range(known):
+        gram = gram << symbol_bits | symbols[k:n + k]
+    live = np.flatnonzero(rounds.pop())
+    key, old, width = gram[live], np.zeros(len(live), np.int64), known * symbol_bits
+    pointer = np.full(n, n)
+    for step in [*steps, 0]:
         order = order_of(key, width)
         live, key, old = live[order], key[order], old[order]
         first = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
@@ -72,19 +88,21 @@ def bucket_pointers(text: np.ndarray, length: int) -> np.ndarray:
         of_old = np.flatnonzero(np.append(True, old[1:] != old[:-1]))
         place = np.arange(len(key)) - np.repeat(of_old, np.diff(np.append(of_old, len(key))))
         pointer[live] = np.repeat(old[first] + place[first], size)
+        if not step:
+            break
         # A suffix alone in its bucket is sorted already.
         live = live[np.repeat(size > 1, size)]
-        if known == length or not len(live):
-            return pointer[:n]
-        step = min(known, length - known)
-        known += step
+        live = live[rounds.pop()[live]]
+        if not len(live):
+            break
         old = pointer[live]
         key, width = old << bits | pointer[live + step], 2 * bits
+    return pointer[starts]
 
 
 def held_before(text: np.ndarray, starts: np.ndarray, doc: np.ndarray, length: int) -> np.ndarray:
     """For each start, whether a smaller ``doc`` has the same ``length`` bytes at one of the starts."""
-    bucket = bucket_pointers(text, length)[starts]
+    bucket = bucket_pointers(text, starts, length)
     order = order_of(bucket, len(text).bit_length())
     first = np.flatnonzero(np.append(True, np.diff(bucket[order]) != 0))
     smallest = np.minimum.reduceat(doc[order], first)
@@ -107,7 +125,7 @@ class Parts:
     """Texts of a batch cut into parts of bounded size, with the anchor of every string."""
 
     def __init__(self, length: int, part_bytes: int):
-        self.length, self.half, self.part_bytes = length, length // 2, part_bytes
+        self.length, self.gram, self.part_bytes = length, length // 3, part_bytes
         self.value = np.random.default_rng(7).integers(1, 1 << 63, 256, np.uint64)
         powers = lambda base: np.multiply.accumulate(np.full(2 * (part_bytes + length), base, np.uint64))
         self.up, self.down = powers(int(MIX)), powers(pow(int(MIX), -1, 1 << 64))
@@ -144,8 +162,8 @@ class Parts:
 
     def anchors(self, data: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The anchor of the string at each place, and whether the string is in one text."""
-        least, step = self.hashes(data, self.half), 1
-        width = self.length - self.half + 1
+        least, step = self.hashes(data, self.gram), 1
+        width = self.length - self.gram + 1
         while 2 * step <= width:
             least, step = np.minimum(least[:-step], least[step:]), 2 * step
         rest = width - step
@@ -216,7 +234,7 @@ def count_anchors(docs: DataFrame, length: int, text_size: int, digits: int) ->
     return bits, np.sort(np.array([x for r in found for x in r["common"]], np.int64).view(np.uint64))
 
 
-SPANS = "doc_id bigint, text_hash bigint, start bigint, end bigint"
+SPANS = "doc_id bigint, text_hash int, start bigint, end bigint"
 
 
 def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
@@ -257,7 +275,8 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
         columns = []
         for some, of_text in ((before, False), (left, True)):
             first, last = stretches(some, row[:n], *([key] if of_text else []))
-            at, end = first + shift[first], last + length + shift[first]
+            at = first + shift[first]
+            end = np.zeros_like(at) if of_text else at + last - first + length
             strings = [text[i:j] for i, j in zip(first.tolist(), (last + length).tolist())] if of_text else [None] * len(at)
             task = (key[first] >> np.uint64(20)) % np.uint64(tasks)
             columns.append((task.astype(np.int64), ids[row[first]], hashes[row[first]], at, end, strings))
@@ -266,11 +285,22 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
                                           ["task", "doc_id", "text_hash", "start", "end", "string"])
 
     def compare(table: pa.Table) -> pa.Table:
+        columns = ["doc_id", "text_hash", "start", "end"]
         strings = table.filter(table["string"].is_valid()).combine_chunks()
-        settled = table.filter(table["string"].is_null()).select(["doc_id", "text_hash", "start", "end"])
+        settled = [table.filter(table["string"].is_null()).select(columns)]
         if not len(strings):
-            return settled
-        size = strings["end"].to_numpy() - strings["start"].to_numpy()
+            return settled[0]
+        # Most are equal as a whole; only the first holder of each is sorted.
+        name = pc.dictionary_encode(strings["string"]).combine_chunks().indices.to_numpy()
+        doc = strings["doc_id"].to_numpy()
+        least = np.full(name.max() + 1, np.iinfo(np.int64).max)
+        np.minimum.at(least, name, doc)
+        copy = pa.array(least[name] < doc)
+        copies = strings.filter(copy)
+        end = pc.add(copies["start"], pc.binary_length(copies["string"]).cast(pa.int64()))
+        settled.append(copies.set_column(copies.column_names.index("end"), "end", end).select(columns))
+        strings = strings.filter(pc.invert(copy)).combine_chunks()
+        size = pc.binary_length(strings["string"]).to_numpy().astype(np.int64)
         data = np.frombuffer(b"".join(strings["string"].to_pylist()), np.uint8)
         row = np.repeat(np.arange(len(size)), size)
         starts = np.flatnonzero(row[:len(row) - length + 1] == row[length - 1:])
@@ -279,7 +309,7 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
         first, last = stretches(before, row)
         found, begin = strings.take(pa.array(row[first])), (np.cumsum(size) - size)[row[first]]
         at = found["start"].to_numpy()
-        return pa.concat_tables([settled, pa.table({
+        return pa.concat_tables([*settled, pa.table({
             "doc_id": found["doc_id"], "text_hash": found["text_hash"], "start": pa.array(at + first - begin),
             "end": pa.array(at + last - begin + length)})])
 
@@ -291,7 +321,7 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
 def remove_repeated_substrings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """One row per document: doc_id, n_bytes, n_removed, n_spans, kept_sha256, kept_text (UTF-8 bytes,
     in which a character may be cut)."""
-    texts = docs.select("doc_id", text_bytes()).withColumn("text_hash", F.xxhash64("text"))
+    texts = docs.select("doc_id", text_bytes()).withColumn("text_hash", F.hash("text"))
     spans = (repeated_spans(texts, length).groupBy("doc_id", "text_hash")
              .agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
              .withColumnsRenamed({"doc_id": "_doc_id", "text_hash": "_text_hash"}))

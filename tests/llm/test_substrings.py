@@ -67,8 +67,12 @@ def test_buckets_are_those_of_sorted_suffixes():
         for letters in (1, 2, 4):
             text = draw.integers(97, 97 + letters, 300).astype(np.uint8)
             starts, whole = np.arange(300 - length + 1), text.tobytes()
-            pointer = substrings.bucket_pointers(text, length)[starts].tolist()
+            pointer = substrings.bucket_pointers(text, starts, length).tolist()
             strings = [whole[i:i + length] for i in starts]
             assert sorted(range(len(starts)), key=lambda i: (strings[i], i)) == sorted(
                 range(len(starts)), key=lambda i: (pointer[i], i))
             assert len(set(strings)) == len(set(pointer))
+            some = np.flatnonzero(draw.random(len(starts)) < .2)
+            pointer = substrings.bucket_pointers(text, some, length).tolist()
+            assert len(set(pointer)) == len(set(zip(pointer, (strings[i] for i in some)))) == len(
+                {strings[i] for i in some})
