@@ -16,11 +16,12 @@ from spokeflow.llm.queries import labelled_good, tokenizer_json
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Leaves out documents that read like junk."""
+    """Leaves out documents that read like junk; null text does."""
     weights = quality.ngram_weights(docs, labelled_good(spark, folder))
-    # Stored first: a filter on the verdict would compute the counts again for each use.
-    judged = staged(quality.judge(docs, weights, keep=tuple(docs.columns)), "judged")
-    return judged.where("kept").select(*docs.columns)
+    # The columns travel as one, so that none clashes with a count.
+    judged = quality.judge(docs.select("text", F.struct("*").alias("_doc")), weights, keep=("_doc",))
+    # Exploded: a filter on the verdict itself would compute its counts again for each use.
+    return (judged.select("_doc", F.explode(F.array("kept")).alias("_kept")).where("_kept").select("_doc.*"))
 
 
 def exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -34,10 +35,14 @@ def near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeats and leaves out documents so that sources reach their target weights."""
-    taken = mixing.mix(docs).where("copies > 0").select(F.col("doc_id").alias("_doc_id"), "copies")
-    return (docs.join(taken, F.col("doc_id").eqNullSafe(F.col("_doc_id")))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns))
+    """Repeats and leaves out documents so that sources reach their target weights.
+
+    Rows are told apart by number, so they may share a doc_id.
+    """
+    numbered = staged(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    taken = mixing.mix(numbered, keys=("_row",)).where("copies > 0").select("_row", F.col("copies").alias("_copies"))
+    return (numbered.join(taken, "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
+            .select(*docs.columns))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

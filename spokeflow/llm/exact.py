@@ -3,8 +3,9 @@
 Texts are cut into blocks of fixed size.  Equal blocks get the same integer
 name, different blocks different ones.  Adjacent names are then paired and the
 pairs named again, until one name stands for the whole text: equal names mean
-equal texts.  Every step is a grouping with map-side combining and a join, so a
-text that a third of all rows share is no burden for one task.
+equal texts.  A text whose hash no other text has cannot equal one, so only the others
+are cut.  Every step is a grouping with map-side combining, whose result is stored,
+and a join with it: adaptive execution then splits a block that a third of all rows share.
 
 Defined results: null text equals empty text; of rows that repeat exactly one
 stays; a null id ranks below all others; other columns are ignored; an empty
@@ -23,9 +24,9 @@ BLOCK_BYTES = 4096
 
 def named(rows: DataFrame, content: list[str]) -> DataFrame:
     """Replaces the ``content`` columns by the integer ``name`` of their values."""
-    names = (rows.select(*content, F.monotonically_increasing_id().alias("_ref"))
+    names = (rows.select(*content, F.monotonically_increasing_id().alias("_ref")).dropna(subset=content)
              .groupBy(*content).agg(F.min("_ref").alias("name")))
-    return rows.join(names, content).drop(*content)
+    return rows.join(staged(names, "names"), content, "left").drop(*content)
 
 
 def text_names(docs: DataFrame, block_bytes: int = BLOCK_BYTES, row: str | None = None) -> DataFrame:
@@ -35,18 +36,24 @@ def text_names(docs: DataFrame, block_bytes: int = BLOCK_BYTES, row: str | None
     ``row`` is the column of that name in ``docs``, or else numbers its rows.
     """
     number = F.monotonically_increasing_id() if row is None else F.col(row)
-    size = F.octet_length("text")
-    blocks = (docs.select(number.alias("row"), "doc_id", text_bytes())
-              .withColumn("sha256", F.unhex(F.sha2("text", 256)))
-              .withColumn("blocks", F.greatest(F.lit(1), F.ceil(size / block_bytes)).cast("int"))
+    hashed = lambda *columns: docs.select(*columns, text_bytes()).withColumn("hash", F.xxhash64("text"))
+    common = staged(hashed().groupBy("hash").agg(F.count(F.lit(1)).alias("copies")).where("copies > 1")
+                    .select("hash", F.lit(True).alias("common")), "hashes")
+    texts = (hashed(number.alias("row"), "doc_id").withColumn("sha256", F.unhex(F.sha2("text", 256)))
+             .join(common, "hash", "left"))
+    blocks = (texts.withColumn("blocks", F.when(F.col("common"), F.greatest(
+                  F.lit(1), F.ceil(F.octet_length("text") / block_bytes))).otherwise(1).cast("int"))
               .withColumn("at", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-              .select("row", "doc_id", "blocks", "at", F.when(F.col("at") == 0, F.col("sha256")).alias("sha256"),
-                      F.substring("text", F.col("at") * block_bytes + 1, F.lit(block_bytes)).alias("block")))
-    level, done = staged(named(blocks, ["block"]), "names"), None
-    levels = 0
+              .select("row", "doc_id", "common", "blocks", "at", F.when(F.col("at") == 0, F.col("sha256")).alias("sha256"),
+                      F.when(F.col("common"), F.substring("text", F.col("at") * block_bytes + 1, F.lit(block_bytes)))
+                      .alias("block")))
+    first = staged(named(blocks, ["block"]), "level")
+    # A text of its own is named by its row, apart from all levels.
+    done = first.where("common is null").select("row", "doc_id", "sha256", F.lit(-1).alias("levels"), F.col("row").alias("name"))
+    level, levels = first.where("common").drop("common"), 0
     while True:
         whole = (level.where("blocks = 1").select("row", "doc_id", "sha256", F.lit(levels).alias("levels"), "name"))
-        done = whole if done is None else done.unionByName(whole)
+        done = done.unionByName(whole)
         open_ = level.where("blocks > 1")
         if open_.isEmpty():
             return done
@@ -56,7 +63,7 @@ def text_names(docs: DataFrame, block_bytes: int = BLOCK_BYTES, row: str | None
                       F.ceil(F.first("blocks") / 2).cast("int").alias("blocks"),
                       side(0).alias("left"), F.coalesce(side(1), F.lit(-1)).alias("right"))
                  .withColumnRenamed("_at", "at"))
-        level = staged(named(pairs, ["left", "right"]), "names")
+        level = staged(named(pairs, ["left", "right"]), "level")
         levels += 1
 
 

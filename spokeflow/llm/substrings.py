@@ -139,11 +139,11 @@ class Parts:
             # The ends overlap, so that every string is whole in one part.
             for at in range(0, len(text) - self.length + 1, self.part_bytes):
                 piece = text[at:at + self.part_bytes + self.length - 1]
-                parts.append((row, at, piece))
-                size += len(piece)
-                if size >= self.part_bytes:
+                if size + len(piece) > 2 * self.part_bytes:
                     yield self.joined(parts)
                     parts, size = [], 0
+                parts.append((row, at, piece))
+                size += len(piece)
         if parts:
             yield self.joined(parts)
 
