@@ -20,6 +20,20 @@ KPI_STEPS = [("kpi_flagged_share", "rentals"),
 DOMAIN_ORDER = ["stations", "bikes", "users", "rentals"]
 
 
+def validation_counts(feed_rows: DataFrame, kept: DataFrame) -> DataFrame:
+    """Per batch: delivered rows (``seq``, ``_feed``), keys kept and kept rows that fail."""
+    kept_n = (kept.groupBy(F.col("_seq").alias("seq"))
+              .agg(F.count(F.lit(1)).alias("_keys"), F.count_if(~F.col("dq_passed")).alias("_fail")))
+    return feed_rows.join(kept_n, "seq", "left")
+
+
+def curation_counts(kept: DataFrame, added: DataFrame, closes: bool) -> DataFrame:
+    """Per batch with passing rows: those rows, rows added and, for dimensions, versions closed."""
+    passing = kept.where("dq_passed").groupBy(F.col("_seq").alias("seq")).agg(F.count(F.lit(1)).alias("_pass"))
+    counts = [F.count(F.lit(1)).alias("_added")] + ([F.count_if("_closes").alias("_closed")] if closes else [])
+    return passing.join(added.groupBy(F.col("_seq").alias("seq")).agg(*counts), "seq", "left")
+
+
 def step_rows(per_batch: DataFrame, layer: str, domain: str, table: str, operation: str,
               step_no: int, processed: str, inserted: str | None = None,
               updated: str | None = None, failures: str | None = None,
@@ -37,12 +51,12 @@ def step_rows(per_batch: DataFrame, layer: str, domain: str, table: str, operati
         counter(failures).alias("dq_failures"))
 
 
-def finish(rows: DataFrame, batches: DataFrame, started, finished) -> DataFrame:
-    """Adds the batch id, status and step times."""
+def finish(rows: DataFrame, batches: DataFrame, started, finished, error: str | None = None) -> DataFrame:
+    """Adds the batch id, the step's times and its status: FAILED with an ``error``."""
     b = F.broadcast(batches.select(F.col("seq").alias("batch_seq"), F.col("load_id")))
     return (rows.join(b, "batch_seq")
-            .withColumns({"status": F.lit("SUCCESS"),
-                          "error_message": F.lit(None).cast("string"),
+            .withColumns({"status": F.lit("FAILED" if error else "SUCCESS"),
+                          "error_message": F.lit(error).cast("string"),
                           "started_at": F.lit(started).cast("timestamp_ntz"),
                           "finished_at": F.lit(finished).cast("timestamp_ntz")})
             .select(*AUDIT_COLUMNS))

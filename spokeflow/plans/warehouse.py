@@ -196,29 +196,18 @@ def audit_log(wh: Warehouse) -> DataFrame:
         feed_n = (wh.feeds[name].groupBy("_load_id").agg(F.count(F.lit(1)).alias("_feed"))
                   .join(F.broadcast(wh.batches.select(F.col("load_id").alias("_load_id"), "seq")),
                         "_load_id"))
-        kept_n = (wh.kept[name].groupBy(F.col("_seq").alias("seq"))
-                  .agg(F.count(F.lit(1)).alias("_keys"),
-                       F.sum(F.when(~F.col("dq_passed"), 1).otherwise(0)).alias("_fail")))
-        per = feed_n.join(kept_n, "seq", "left")
+        per = au.validation_counts(feed_n, wh.kept[name])
         parts.append(au.step_rows(per, "VALIDATED", name, f"VALIDATED.{name.upper()}",
                                   "VALIDATE", step, "_feed", "_keys", failures="_fail"))
         parts.append(au.step_rows(per, "RAW", name, f"RAW.{name.upper()}", "TRUNCATE_RAW",
                                   step + 1, "_feed"))
         step += 2
     for spec in DIMENSION_DOMAINS:
-        passing = (wh.kept[spec.name].where(F.col("dq_passed"))
-                   .groupBy(F.col("_seq").alias("seq")).agg(F.count(F.lit(1)).alias("_pass")))
-        changes = (wh.dims[spec.name].groupBy(F.col("_seq").alias("seq"))
-                   .agg(F.count(F.lit(1)).alias("_added"),
-                        F.sum(F.when(F.col("_closes"), 1).otherwise(0)).alias("_closed")))
-        per = passing.join(changes, "seq", "left")
+        per = au.curation_counts(wh.kept[spec.name], wh.dims[spec.name], closes=True)
         parts.append(au.step_rows(per, "CURATED", spec.name, f"DIM_{spec.name.upper()}",
                                   "SCD2_MERGE", step, "_pass", "_added", "_closed"))
         step += 1
-    passing = (wh.kept["rentals"].where(F.col("dq_passed"))
-               .groupBy(F.col("_seq").alias("seq")).agg(F.count(F.lit(1)).alias("_pass")))
-    added = wh.fact.groupBy(F.col("_seq").alias("seq")).agg(F.count(F.lit(1)).alias("_added"))
-    parts.append(au.step_rows(passing.join(added, "seq", "left"), "CURATED", "rentals",
+    parts.append(au.step_rows(au.curation_counts(wh.kept["rentals"], wh.fact, closes=False), "CURATED", "rentals",
                               "FACT_RENTAL", "MERGE", step, "_pass", "_added"))
     step += 1
     every = wh.batches.select("seq")

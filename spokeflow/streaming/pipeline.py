@@ -7,10 +7,11 @@ by ``_epoch`` (the micro-batch that wrote them):
     kept/<domain>/  per-batch newest rows, typed and quality-checked
     dims/<domain>/  version starts (validity is derived when read)
     fact/           rental fact
-    audit/          one row per executed step
+    audit/          one row per step and batch, failed tries included
+    plans/, steps/  the batches that each epoch took on, and the steps that it has finished
     kpi/<name>/     snapshots, partitioned by snapshot_date (a day's last run wins)
-    purged/         batches whose raw rows were consumed
-    files/          delivered files that were consumed, with their row counts and contents
+    purged/         files whose raw rows were validated and count as deleted
+    files/          delivered files of each epoch, with their row counts and contents
 
 A retried micro-batch rewrites exactly its own ``_epoch`` partitions (dynamic
 partition overwrite) and readers ignore epochs that never committed, so a
@@ -22,24 +23,24 @@ operators the whole-history build uses, each batch still handled alone.
 from __future__ import annotations
 
 import datetime as dt
-import os
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
+from ..operators import audit as au
 from ..operators import kpis
 from ..operators.batches import BATCH_SCHEMA, batch_calendar, collect_batches, target_batches
 from ..operators.fact import build_fact
 from ..operators.keys import assign_surrogate_keys
 from ..operators.scd2 import dimension_rows, new_versions, with_validity
 from ..operators.validation import clean_feed
-from ..plans.warehouse import Warehouse, audit_log, kept_rows, with_batches
+from ..plans.warehouse import Warehouse, kept_rows, kpi_series, with_batches
 from ..session import checkpoint_root, materialize
 from ..specs import ALL_DOMAINS, DIMENSION_DOMAINS, RENTALS, domain
-
-KPI_TABLES = ("kpi_flagged_share", "kpi_station_availability", "kpi_rider_engagement",
-              "kpi_fleet_health", "kpi_revenue_by_channel_plan")
+from .state import read_table, state_path, write_table
+from .steps import StepLog, utc_now
 
 
 def purge_counts(raw: dict[str, DataFrame]) -> DataFrame:
@@ -59,30 +60,22 @@ def purge_counts(raw: dict[str, DataFrame]) -> DataFrame:
 
 
 def unpurged(raw: DataFrame, purged: DataFrame | None, domain_name: str) -> DataFrame:
-    """The raw rows still present: batches recorded as purged are removed."""
+    """The raw rows still present: those of purged files are gone, while rows of the same
+    batch that landed in another file meanwhile stay."""
     domain(domain_name)
     if purged is None:
         return raw
-    gone = purged.where(F.col("domain") == domain_name).select("_load_id")
-    return raw.join(F.broadcast(gone), "_load_id", "left_anti")
+    gone = purged.where(F.col("domain") == domain_name).select("_load_id", "_source_file")
+    return raw.join(gone, ["_load_id", "_source_file"], "left_anti").select(*raw.columns)
 
 
 # ------------------------------------------------------------------ state io
 
-def _path(state: str, *parts: str) -> str:
-    return os.path.join(state, *parts)
-
+_path, _read = state_path, read_table
 
-def _read(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
-    try:
-        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
-    except AnalysisException:
-        return None
 
-
-def _write(df: DataFrame, path: str, partition: str = "_epoch") -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition).parquet(path))
+def _write(df: DataFrame, path: str, *partition: str) -> None:
+    write_table(df, path, *partition or ("_epoch",))
 
 
 def committed_batches(spark: SparkSession, state: str) -> DataFrame | None:
@@ -124,15 +117,18 @@ def read_kpi(spark: SparkSession, state: str, name: str) -> DataFrame | None:
 
 
 def read_audit(spark: SparkSession, state: str) -> DataFrame | None:
-    reg = committed_batches(spark, state)
-    return _committed(_read(spark, _path(state, "audit")), None if reg is None else
-                      reg.select("_epoch").distinct())
+    """Audit rows of every step that finished or failed, of loads still under way too."""
+    rows = _read(spark, _path(state, "audit"))
+    return None if rows is None else rows.drop("_epoch", "_step", "_try")
 
 
-def _stored(spark: SparkSession, path: str, like: DataFrame, epochs: DataFrame) -> DataFrame:
-    """The committed rows of a table that ``like`` was written to; a table without rows has no files."""
-    found = _committed(_read(spark, path), epochs)
-    return like.limit(0) if found is None else found
+def _stored(spark: SparkSession, path: str, like: DataFrame, epochs: DataFrame, epoch: int | None = None) -> DataFrame:
+    """The rows of a table that ``like`` was written to, of these epochs or one of them; a table
+    without rows has no files."""
+    found = _read(spark, path)
+    if found is not None and epoch is not None:
+        found = found.where(F.col("_epoch") == epoch)
+    return like.limit(0) if found is None else _committed(found, epochs)
 
 
 FILE_KEY = ["domain", "_load_id", "_source_file"]
@@ -180,81 +176,123 @@ def unconsumed(spark: SparkSession, state: str,
 
 # ------------------------------------------------------------------ advance
 
-def advance(spark: SparkSession, state: str, feeds: dict[str, DataFrame], epoch: int) -> int:
+def taken_on(spark: SparkSession, state: str, epoch: int) -> tuple[list[tuple], DataFrame] | None:
+    """The batches and files of an epoch whose first try has begun."""
+    plan = _read(spark, _path(state, "plans"), BATCH_SCHEMA + ", _epoch int")
+    rows = [] if plan is None else plan.where(F.col("_epoch") == epoch).drop("_epoch").collect()
+    files = _read(spark, _path(state, "files"), FILES_SCHEMA)
+    return (sorted(map(tuple, rows), key=lambda b: b[2]), files.where(F.col("_epoch") == epoch).drop("_epoch")) if rows else None
+
+
+def advance(spark: SparkSession, state: str, feeds: dict[str, DataFrame], epoch: int,
+            before_step: Callable[[str, str], None] | None = None) -> int:
     """Apply the delivered files in ``feeds`` that are not yet in ``state``.
 
     Returns the number of batches with new files.  Files already committed are
     skipped, so replaying a delivery changes nothing; the rest of a batch that
-    arrives later is handled as a batch of its own after it.
+    arrives later is handled as a batch of its own after it.  If a step fails, call
+    again with the same ``epoch``: finished steps are kept.
     """
     checkpoint_root(spark)
-    started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     prior = load_state(spark, state)
-    feeds, files = unconsumed(spark, state, feeds)
-    first_seq = (max(r[2] for r in prior.batch_rows) + 1) if prior and prior.batch_rows else 1
-    new_rows = collect_batches([feeds[s.name] for s in ALL_DOMAINS], first_seq)
-    if not new_rows:
-        return 0
+    finished = not prior_epochs(spark, state).where(F.col("_epoch") == epoch).isEmpty()
+    plan = None if finished else taken_on(spark, state, epoch)
+    if plan:
+        # Files that landed since the first try wait for the next epoch.
+        new_rows, files = plan
+        own = {s.name: files.where(F.col("domain") == s.name).select("_load_id", "_source_file") for s in ALL_DOMAINS}
+        feeds = {name: rows.join(own[name], ["_load_id", "_source_file"], "left_semi").select(*rows.columns)
+                 for name, rows in feeds.items()}
+    else:
+        feeds, files = unconsumed(spark, state, feeds)
+        if files.isEmpty():
+            return 0
+        if finished:
+            raise ValueError(f"epoch {epoch} is finished; new files need a new one")
+        first_seq = (max(r[2] for r in prior.batch_rows) + 1) if prior and prior.batch_rows else 1
+        new_rows = collect_batches([feeds[s.name] for s in ALL_DOMAINS], first_seq)
+        _write(files.withColumn("_epoch", F.lit(epoch)), _path(state, "files"))
+        _write(spark.createDataFrame(new_rows, BATCH_SCHEMA).withColumn("_epoch", F.lit(epoch)), _path(state, "plans"))
     all_rows = (prior.batch_rows if prior else []) + new_rows
     new_batches = spark.createDataFrame(new_rows, BATCH_SCHEMA)
     batches = spark.createDataFrame(all_rows, BATCH_SCHEMA)
+    log = StepLog(spark, state, epoch, new_batches, before_step)
+    reg = prior_epochs(spark, state).unionByName(spark.createDataFrame([(epoch,)], "_epoch int"))
+    seq_of = F.broadcast(new_batches.select(F.col("load_id").alias("_load_id"), "seq"))
 
-    # Validation: per-batch newest rows of the new batches only.
+    # Validation: per-batch newest rows of the new batches only; then their raw rows are purged.
     kept_new = {}
     for spec in ALL_DOMAINS:
-        cleaned = with_batches(clean_feed(feeds[spec.name], spec), new_batches)
-        rows = kept_rows(cleaned, spec).withColumn("_epoch", F.lit(epoch))
-        _write(rows, _path(state, "kept", spec.name))
-        kept_new[spec.name] = rows.drop("_epoch")
-    reg = (new_batches.withColumn("_epoch", F.lit(epoch)).select("_epoch")
-           .unionByName(prior_epochs(spark, state)).distinct())
-    kept_all = {s.name: _stored(spark, _path(state, "kept", s.name), kept_new[s.name], reg)
-                for s in ALL_DOMAINS}
+        rows = kept_rows(with_batches(clean_feed(feeds[spec.name], spec), new_batches), spec)
+        own = files.where(F.col("domain") == spec.name)
+        delivered = own.join(seq_of, "_load_id").groupBy("seq").agg(F.sum("rows").alias("_feed"))
+
+        def validate():
+            _write(rows.withColumn("_epoch", F.lit(epoch)), _path(state, "kept", spec.name))
+            return au.validation_counts(delivered, _stored(spark, _path(state, "kept", spec.name), rows, reg, epoch))
+
+        def purge():
+            gone = own.select("domain", "_load_id", "_source_file", F.col("rows").alias("rows_purged"))
+            _write(gone.withColumns({"_epoch": F.lit(epoch), "_domain": F.lit(spec.name)}),
+                   _path(state, "purged"), "_epoch", "_domain")
+            return delivered
+
+        log.run("VALIDATED", spec.name, f"VALIDATED.{spec.name.upper()}", "VALIDATE", validate,
+                processed="_feed", inserted="_keys", failures="_fail")
+        log.run("RAW", spec.name, f"RAW.{spec.name.upper()}", "TRUNCATE_RAW", purge, processed="_feed")
+        kept_new[spec.name] = _stored(spark, _path(state, "kept", spec.name), rows, reg, epoch)
 
     # Dimensions: new versions seeded with each key's current version.
     dims = {}
     for spec in DIMENSION_DOMAINS:
         old = prior.dims.get(spec.name) if prior else None
-        seed = None if old is None else old.where(F.col("is_current")).select(
-            spec.key, "_hash", "_seq")
-        start = 1 if old is None else (old.agg(F.max(spec.sk)).first()[0] or 0) + 1
-        added = new_versions(dimension_rows(kept_new[spec.name], spec), spec, seed)
-        added = assign_surrogate_keys(added, spec.sk, [F.col("_seq"), F.col(spec.key)], start)
-        _write(added.withColumn("_epoch", F.lit(epoch)), _path(state, "dims", spec.name))
-        stored = _stored(spark, _path(state, "dims", spec.name), added, reg)
-        dims[spec.name] = materialize(with_validity(stored, spec))
 
-    # Fact: passing rentals whose id is not loaded yet, bound to current versions.
-    old_fact = prior.fact if prior else None
-    known = None
-    start = 1
-    if old_fact is not None:
-        ids = kept_new[RENTALS.name].where(F.col("dq_passed")).select("rental_id").distinct()
-        known = old_fact.select("rental_id").join(ids, "rental_id", "left_semi")
-        start = (old_fact.agg(F.max("rental_sk")).first()[0] or 0) + 1
-    added = build_fact(kept_new[RENTALS.name], dims, start, known)
-    _write(added.withColumn("_epoch", F.lit(epoch)), _path(state, "fact"))
-    fact = _stored(spark, _path(state, "fact"), added, reg)
+        def merge():
+            seed = None if old is None else old.where(F.col("is_current")).select(spec.key, "_hash", "_seq")
+            start = 1 if old is None else (old.agg(F.max(spec.sk)).first()[0] or 0) + 1
+            added = new_versions(dimension_rows(kept_new[spec.name], spec), spec, seed)
+            added = assign_surrogate_keys(added, spec.sk, [F.col("_seq"), F.col(spec.key)], start)
+            _write(added.withColumn("_epoch", F.lit(epoch)), _path(state, "dims", spec.name))
+            return au.curation_counts(kept_new[spec.name], added, closes=True)
+
+        log.run("CURATED", spec.name, f"DIM_{spec.name.upper()}", "SCD2_MERGE", merge,
+                processed="_pass", inserted="_added", updated="_closed")
+        like = new_versions(dimension_rows(kept_new[spec.name], spec), spec).withColumn(spec.sk, F.lit(0).cast("bigint"))
+        dims[spec.name] = materialize(with_validity(_stored(spark, _path(state, "dims", spec.name), like, reg), spec))
 
+    # Fact: passing rentals whose id is not loaded yet, bound to current versions.
+    def load():
+        known, start = None, 1
+        if prior and prior.fact is not None:
+            ids = kept_new[RENTALS.name].where(F.col("dq_passed")).select("rental_id").distinct()
+            known = prior.fact.select("rental_id").join(ids, "rental_id", "left_semi")
+            start = (prior.fact.agg(F.max("rental_sk")).first()[0] or 0) + 1
+        added = build_fact(kept_new[RENTALS.name], dims, start, known)
+        _write(added.withColumn("_epoch", F.lit(epoch)), _path(state, "fact"))
+        return au.curation_counts(kept_new[RENTALS.name], added, closes=False)
+
+    log.run("CURATED", RENTALS.name, "FACT_RENTAL", "MERGE", load, processed="_pass", inserted="_added")
+
+    fact = _committed(_read(spark, _path(state, "fact")), reg)
+    if fact is None:
+        fact = build_fact(kept_new[RENTALS.name], dims).limit(0)
     wh = Warehouse(spark=spark, batch_rows=all_rows, batches=batches,
                    targets=target_batches(batches), calendar=batch_calendar(spark, all_rows),
-                   feeds={}, kept=kept_all, dims=dims, load_fact=lambda: fact,
-                   started=started, finished=started)
-    _write_snapshots(wh, new_batches, state)
-
-    # Audit rows of the new batches, then commit the epoch.
-    wh.feeds = feeds
-    wh.finished = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    new_seq = F.broadcast(new_batches.select(F.col("seq").alias("batch_seq")))
-    audit = audit_log(wh).join(new_seq, "batch_seq", "left_semi")
-    _write(audit.withColumn("_epoch", F.lit(epoch)), _path(state, "audit"))
-    purged = purge_counts({s.name: feeds[s.name] for s in ALL_DOMAINS})
-    _write(purged.withColumn("_epoch", F.lit(epoch)), _path(state, "purged"))
-    _write(files.withColumn("_epoch", F.lit(epoch)), _path(state, "files"))
+                   feeds={}, kept=kept_new, dims=dims, load_fact=lambda: fact,
+                   started=utc_now(), finished=utc_now())
+    dates = new_batches.select("snapshot_date").distinct()
+    wh.targets = target_batches(batches).join(F.broadcast(dates), "snapshot_date", "left_semi")
+    for name, of_domain in au.KPI_STEPS:
+        log.run("ANALYTICS", of_domain, name.upper(), "KPI", partial(write_snapshot, wh, state, name), kpi=name)
     _write(new_batches.withColumn("_epoch", F.lit(epoch)), _path(state, "batches"))
     return len(new_rows)
 
 
+def next_epoch(spark: SparkSession, state: str) -> int:
+    """The epoch after the last finished one: new, or left unfinished by a failure."""
+    return (prior_epochs(spark, state).agg(F.max("_epoch")).first()[0] or 0) + 1
+
+
 def prior_epochs(spark: SparkSession, state: str) -> DataFrame:
     reg = committed_batches(spark, state)
     if reg is None:
@@ -262,24 +300,20 @@ def prior_epochs(spark: SparkSession, state: str) -> DataFrame:
     return reg.select(F.col("_epoch").cast("int")).distinct()
 
 
-def _write_snapshots(wh: Warehouse, new_batches: DataFrame, state: str) -> None:
-    """KPI snapshots of the new batches' dates; a date's last batch wins."""
-    from ..plans.warehouse import kpi_series
-    dates = new_batches.select("snapshot_date").distinct()
-    wh.targets = target_batches(wh.batches).join(F.broadcast(dates), "snapshot_date", "left_semi")
-    series = kpi_series(wh)
-    columns = {"kpi_flagged_share": kpis.FLAGGED_COLUMNS,
+KPI_COLUMNS = {"kpi_flagged_share": kpis.FLAGGED_COLUMNS,
                "kpi_station_availability": kpis.AVAILABILITY_COLUMNS,
                "kpi_rider_engagement": kpis.ENGAGEMENT_COLUMNS,
                "kpi_fleet_health": kpis.FLEET_COLUMNS,
                "kpi_revenue_by_channel_plan": kpis.REVENUE_COLUMNS}
-    for name in KPI_TABLES:
-        rows = series[name].join(F.broadcast(wh.targets.select("seq")), "seq", "left_semi")
-        computed = F.lit(wh.finished).cast("timestamp_ntz")
-        _write(rows.select(*columns[name]).withColumn("_computed_at", computed),
-               _path(state, "kpi", name), partition="snapshot_date")
 
 
+def write_snapshot(wh: Warehouse, state: str, name: str) -> None:
+    """One KPI's snapshots of the target dates; a date's last batch wins."""
+    rows = kpi_series(wh)[name].join(F.broadcast(wh.targets.select("seq")), "seq", "left_semi")
+    computed = F.lit(utc_now()).cast("timestamp_ntz")
+    _write(rows.select(*KPI_COLUMNS[name]).withColumn("_computed_at", computed),
+           _path(state, "kpi", name), "snapshot_date")
+
 
 # Reference SQL (DuckDB) of purge_counts over the four raw feeds.
 PURGE_CONSUMED_RAW_SQL = """
