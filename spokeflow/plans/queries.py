@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 
 from ..functions.casts import to_boolean, to_double, to_long_half_up, to_timestamp_ntz
 from ..functions.casts import gps_part
+from ..operators import bike_places, forecasts
 from ..operators import governance as gov
 from ..operators import kpis, reports
 from ..operators.calendar import build_date_dim as _calendar
 from ..operators.fact import fact_output
+from ..operators.restatement import restate
 from ..operators.scd2 import dimension_output
 from ..operators.validation import clean_feed
+from ..session import materialize
 from ..sources import landing
 from ..sources.tables import read_feed, read_table
 from ..specs import BIKES, RENTALS, STATIONS, USERS, domain
@@ -423,6 +426,37 @@ def engagement_rolling_daily(spark: SparkSession, root: str) -> DataFrame:
     return reports.engagement_rolling_daily(wh.fact, wh.dims["users"])
 
 
+# ------------------------------------------------------- restated and derived
+
+def restate_rental_fact(spark: SparkSession, root: str) -> DataFrame:
+    """The corrected fact, stored as a table of its own; the loaded fact stays as it is."""
+    wh = _wh(spark, root)
+    return materialize(restate(wh.validated(RENTALS.name).where("dq_passed"), wh.dims, wh.fact))
+
+
+def station_time_available(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each snapshot day in which a station has a bike and a free dock."""
+    wh = _wh(spark, root)
+    bikes = wh.validated(BIKES.name).select("bike_id").where("bike_id is not null")
+    rides = wh.validated(RENTALS.name).where("dq_passed").join(bikes, "bike_id", "left_semi")
+    return bike_places.time_available(rides, wh.dims["stations"].where("is_current"), wh.targets)
+
+
+def forecast_station_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Daily departures per station: last week's forecast and the coming week's."""
+    wh = _wh(spark, root)
+    daily = materialize(reports.station_departures_daily(wh.fact, wh.dims["stations"]))
+    return forecasts.forecast_departures(daily, wh.snapshot_date)
+
+
+def predict_lapsing_riders(spark: SparkSession, root: str) -> DataFrame:
+    """Each rider's risk of not riding for thirty days, as of a month ago and as of today."""
+    wh = _wh(spark, root)
+    versions = wh.dims["users"].select("user_sk", "user_id", F.col("effective_from").alias("known_from"))
+    rides = wh.fact.select("user_sk", F.to_date("start_time").alias("ride_date")).join(versions, "user_sk").drop("user_sk")
+    return forecasts.predict_lapses(materialize(rides), wh.snapshot_date)
+
+
 # Reference SQL (DuckDB) for the per-row rental jobs: cleaned text, the GPS
 # split, the lenient casts and the landing lag per batch.
 _CLEAN = "CASE WHEN trim({c}) IN ('', 'NULL', 'null') THEN NULL ELSE trim({c}) END"
