@@ -8,7 +8,7 @@ by ``_epoch`` (the micro-batch that wrote them):
     dims/<domain>/  version starts (validity is derived when read)
     fact/           rental fact
     audit/          one row per step and batch, failed tries included
-    plans/, steps/  the batches that each epoch took on, and the steps that it has finished
+    plans/          the batches that each epoch took on
     kpi/<name>/     snapshots, partitioned by snapshot_date (a day's last run wins)
     purged/         files whose raw rows were validated and count as deleted
     files/          delivered files of each epoch, with their row counts and contents

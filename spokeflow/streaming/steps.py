@@ -1,13 +1,15 @@
 """Runs the steps of a load one by one and remembers which are done.
 
-Every step writes its own tables, then its audit rows, then its mark.  A step that
-fails leaves a FAILED audit row with the error and stops the load; the next try of
-the same epoch skips the marked steps and takes up at the failed one.
+Every step writes its own tables, then its audit rows, which mark it as done.  A step that
+fails leaves a FAILED row with the error and stops the load; the next try of
+the same epoch skips the steps that are done and takes up at the failed one.  A step
+without input has no audit row; to run it again changes nothing.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +18,6 @@ from pyspark.sql import functions as F
 from ..operators import audit as au
 from .state import read_table, state_path, write_table
 
-STEPS_SCHEMA = "operation string, domain string, _epoch int, _step int"
 ERROR_LENGTH = 2000
 
 
@@ -35,12 +36,11 @@ class StepLog:
                  before_step: Callable[[str, str], None] | None = None):
         self.spark, self.state, self.epoch, self.batches = spark, state, epoch, batches
         self.before_step = before_step or (lambda operation, domain: None)
-        marks = read_table(spark, state_path(state, "steps"), STEPS_SCHEMA)
-        self.done = set() if marks is None else {r["_step"] for r in marks.where(F.col("_epoch") == epoch).collect()}
         audit = read_table(spark, state_path(state, "audit"))
-        failed = [] if audit is None else (audit.where((F.col("_epoch") == epoch) & (F.col("status") == "FAILED"))
-                                           .select("_step", "_try").distinct().collect())
-        self.tries = {step: sum(r["_step"] == step for r in failed) for step in {r["_step"] for r in failed}}
+        tries = [] if audit is None else (audit.where(F.col("_epoch") == epoch)
+                                          .select("_step", "_try", "status").distinct().collect())
+        self.done = {r["_step"] for r in tries if r["status"] == "SUCCESS"}
+        self.failures = Counter(r["_step"] for r in tries if r["status"] == "FAILED")
         self.number = -1
 
     def run(self, layer: str, domain: str, table: str, operation: str, work: Callable[[], DataFrame | None],
@@ -64,12 +64,10 @@ class StepLog:
             self.write(shape(self.batches.select("seq"), {}), started, message)
             raise
         self.write(shape(self.batches.select("seq") if counts is None else counts, counters), started)
-        mark = self.spark.createDataFrame([(operation, domain, self.epoch, self.number)], STEPS_SCHEMA)
-        write_table(mark, state_path(self.state, "steps"), "_epoch", "_step")
 
     def write(self, rows: DataFrame, started: dt.datetime, error: str | None = None) -> None:
         """Audit rows of this try; a try that is repeated replaces its own."""
         rows = au.finish(rows, self.batches, started, utc_now(), error)
-        tried = self.tries.get(self.number, 0)
-        write_table(rows.withColumns({"_epoch": F.lit(self.epoch), "_step": F.lit(self.number), "_try": F.lit(tried)}),
+        write_table(rows.withColumns({"_epoch": F.lit(self.epoch), "_step": F.lit(self.number),
+                                      "_try": F.lit(self.failures[self.number])}),
                     state_path(self.state, "audit"), "_epoch", "_step", "_try")
