@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.casts import to_boolean, to_double, to_long_half_up, to_timestamp_ntz
 from ..functions.casts import gps_part
-from ..operators import bike_places, forecasts
+from ..operators import anomalies, bike_places, forecasts
 from ..operators import governance as gov
 from ..operators import kpis, reports
 from ..operators.calendar import build_date_dim as _calendar
@@ -442,6 +442,12 @@ def station_time_available(spark: SparkSession, root: str) -> DataFrame:
     return bike_places.time_available(rides, wh.dims["stations"].where("is_current"), wh.targets)
 
 
+def score_rental_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """The rental fact with each ride's anomaly score and the rules that it hits."""
+    positions = read_table(spark, root, "bike_positions")
+    return fact_output(anomalies.score_anomalies(_wh(spark, root).fact, positions))
+
+
 def forecast_station_demand(spark: SparkSession, root: str) -> DataFrame:
     """Daily departures per station: last week's forecast and the coming week's."""
     wh = _wh(spark, root)
