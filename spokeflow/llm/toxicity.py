@@ -19,12 +19,11 @@ import math
 import re
 from collections import Counter
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .common import WordHasher, map_text, staged, text_bytes
-from .jaccard import all_shingles
+from .common import map_text, staged, text_bytes
+from .jaccard import near_copies
 
 # Most labelled documents that are learnt from.
 LABELLED_ROWS = 20_000
@@ -144,19 +143,17 @@ def learn(docs: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS) -> tupl
     """Lexicon entries, the weight of each way they occur, and the base rate's log odds.
 
     ``labels``: doc_id and toxic (0 or 1).  Those with the lowest hashes, ``rows`` at most, count.
+    Near copies with the same label count once; a text never gives way to one with the other label.
     """
     chosen = (labels.where("doc_id is not null and toxic in (0, 1)").select("doc_id", "toxic")
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
 
-    def sketch():
-        hasher = WordHasher()
-        return lambda text: (int(all_shingles(text, hasher, 5).view(np.int64).min(initial=0)),)
-
-    # Near copies mostly share their smallest shingle; one of them is enough to learn from.
-    labelled = docs.select("doc_id", text_bytes()).join(F.broadcast(chosen), "doc_id")
-    known = staged(map_text(labelled.select("toxic", F.col("text").alias("body"), "text"), "sketch bigint", sketch)
-                   .groupBy("sketch").agg(F.min(F.struct("toxic", "body")).alias("one"))
-                   .select("one.toxic", F.col("one.body").alias("text")), "labelled")
+    labelled = staged(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+                      .select(F.monotonically_increasing_id().alias("doc_id"), "toxic", "text"), "labelled")
+    # One of a group of near copies is enough to learn from, or their own words would fill the lexicon.
+    shown = (near_copies(labelled).join(labelled.select("doc_id", "toxic"), "doc_id")
+             .groupBy("component_id", "toxic").agg(F.min("doc_id").alias("doc_id")))
+    known = staged(labelled.join(shown.select("doc_id"), "doc_id", "left_semi").select("toxic", text_bytes()), "examples")
     n = {r["toxic"]: r["n"] for r in known.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
     toxic, clean = n.get(1, 0), n.get(0, 0)
     if not toxic or not clean:

@@ -2,6 +2,7 @@
 
 import hashlib
 import itertools
+import math
 import os
 import random
 import re
@@ -289,6 +290,23 @@ def test_rare_terms_stay_in_the_lexicon(spark, monkeypatch):
     assert [small.match(w[1:]) for w in insults] == expected
 
 
+def test_toxic_texts_do_not_give_way_to_clean_ones(spark):
+    # Made-up insult for the test.  All texts share a passage; each toxic one also has a clean near copy.
+    draw = random.Random(3)
+    words = lambda n: ["".join(draw.choices("aeioumnrst", k=5)) for _ in range(n)]
+    shared, rows = words(30), []
+    for _ in range(12):
+        own = words(30)
+        rows += [(" ".join(shared + own + ["blockhead"]), 1), (" ".join(shared + own), 0)]
+        rows += [(" ".join(shared + words(30)), 0)] * 3
+    copied = " ".join(words(40))
+    rows += [(f"{copied} {w}", 1) for w in words(9)]
+    table = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, text string, toxic int")
+    entries, _, base = toxicity.learn(table, table.select("doc_id", "toxic"))
+    assert entries == ["bloc"]  # no word of the nine near copies
+    assert base == pytest.approx(math.log((12 + 1) / (12 + 12)))
+
+
 def test_url_rules(spark):
     pages = [(1, "https://www.Example.org/es/a?x"), (2, "http://example.org/en/12#y"), (3, "http://my-example.org/en/1"),
              (4, "https://a.com/de/"), (5, "https://a.com/fr/x"), (6, "https://a.net/de/"), (7, "https://org"),
