@@ -28,9 +28,13 @@ def _printable(col: Column, dtype: str) -> Column:
 
 
 def hash_diff(df: DataFrame, tracked: tuple[str, ...]) -> Column:
-    """MD5 over the tracked columns; NULL and every value are distinct."""
+    """MD5 over the tracked columns; NULL and every value are distinct.
+
+    A separator inside a text is doubled, so no text reads like two values.
+    """
     types = dict(df.dtypes)
-    parts = [F.coalesce(F.concat(F.lit("v"), _printable(F.col(c), types[c])), F.lit("n"))
+    doubled = lambda text: F.replace(text, F.lit(HASH_SEPARATOR), F.lit(2 * HASH_SEPARATOR))
+    parts = [F.coalesce(F.concat(F.lit("v"), doubled(_printable(F.col(c), types[c]))), F.lit("n"))
              for c in tracked]
     return F.md5(F.concat_ws(HASH_SEPARATOR, *parts))
 

@@ -9,8 +9,10 @@ import os
 
 import pytest
 
-from spokeflow.operators import kpis
-from spokeflow.plans.warehouse import build_warehouse
+from spokeflow.operators import kpis, reports
+from spokeflow.operators.calendar import build_date_dim
+from spokeflow.operators.scd2 import hash_diff
+from spokeflow.plans.warehouse import audit_log, build_warehouse
 from spokeflow.sources.landing import read_csv_files
 from spokeflow.specs import ALL_DOMAINS
 
@@ -125,6 +127,81 @@ def test_kpis_after_second_batch(warehouse):
                   ("unknown", "unknown"): (1, 10.0, 10.0)}
 
 
+def values(frame, *columns):
+    """Rows as plain tuples in the frame's order, dates as month-day."""
+    plain = lambda v: v.strftime("%m-%d") if isinstance(v, dt.date) else v
+    return [tuple(plain(v) for v in row) for row in (frame.select(*columns) if columns else frame).collect()]
+
+
+def test_text_cannot_pose_as_two_tracked_values(spark):
+    rows = [("a", "b"), ("a\u001fvb", None), ("a", "b\u001fn"), ("a\u001f", "b"), ("a", "\u001fb"), ("a", None), (None, "a"), ("a", "")]
+    table = spark.createDataFrame(rows, "x string, y string").repartition(1)
+    three = spark.createDataFrame([("a", "b", None), ("a\u001fvb", None, None), ("a", "b\u001fn", None), ("a", None, "b"),
+                                   ("a", "x\u001fvb", "c"), ("a\u001fvx", "b", "c")], "x string, y string, z string")
+    assert table.select(hash_diff(table, ("x", "y"))).distinct().count() == len(rows)
+    assert three.select(hash_diff(three, ("x", "y", "z"))).distinct().count() == 6
+
+
+def test_fact_reports(spark, warehouse):
+    fact, dims = warehouse.fact, warehouse.dims
+    holidays = spark.createDataFrame([], "holiday_date date, holiday_name string")
+    days = build_date_dim(spark, holidays)
+    assert values(reports.overview_counts(fact, dims["stations"], dims["bikes"], dims["users"])) == [(5, 3, 4, 3)]
+    assert values(reports.daily_rentals(fact)) == [("02-10", 1), ("03-09", 1), ("03-10", 1), ("03-11", 2)]
+    assert values(reports.daily_revenue(fact)) == [("02-10", 25.5), ("03-09", None), ("03-10", 40.0), ("03-11", 40.0)]
+    assert values(reports.latest_flagged(fact)) == [("R7", "03-11", "kiosk", "monthly", 30.0, 900, 3.0, 0.0),
+                                                    ("R2", "02-10", "app", "payg", 25.5, 600, 2.0, 0.0)]
+    assert values(reports.latest_flagged(fact, 1), "rental_id") == [("R7",)]
+    assert values(reports.orphan_rentals(fact)) == [("R3", False, True, False, True)]
+    # 9 and 10 March and 10 February 2024 are weekend days.
+    assert sorted(values(reports.weekend_split(fact, days))) == [("Weekday", 2, 40.0), ("Weekend", 3, 65.5)]
+    assert sorted(values(reports.rentals_by_weekday(fact, days), "day_name", "rentals")) == [
+        ("Monday", 2), ("Saturday", 2), ("Sunday", 1)]
+    assert values(reports.rentals_by_month(fact, days), "month", "rentals") == [(2, 1), (3, 4)]
+    assert values(reports.rentals_by_quarter(fact, days)) == [(2024, 1, "2024 Q1", 5, 105.5)]
+
+
+def test_history_reports(warehouse):
+    dims = warehouse.dims
+    assert values(reports.version_history(dims["stations"], "station_id", ["capacity", "neighborhood"])) == [
+        ("S1", 10, "Old Town", "03-10", "2024-03-11", False), ("S1", 20, "Old Town", "03-11", "current", True),
+        ("S2", 1, "Lake", "03-10", "current", True), ("S5", 4, "University", "03-11", "current", True)]
+    assert values(reports.version_history(dims["users"], "user_id", ["city"]), "user_id", "city", "is_current") == [
+        ("U1", "Alpha", False), ("U1", "Omega", True), ("U2", "Beta", True), ("U3", "Gamma", True)]
+    assert values(reports.changed_bike_history(dims["bikes"]), "bike_id", "battery_level", "to_date") == [
+        ("B2", 24, "2024-03-11"), ("B2", 90, "current")]
+    assert sorted(values(reports.bike_status_counts(dims["bikes"]))) == [("available", 3), ("maintenance", 1)]
+    assert values(reports.ebike_batteries(dims["bikes"]), "bike_id", "battery_level") == [("B1", 25), ("B2", 90)]
+
+
+def test_rider_activity_follows_the_current_version_or_all(warehouse):
+    columns = "user_id", "total_rentals", "last_rental", "total_spent"
+    found = lambda **kw: values(reports.rider_activity(warehouse.dims["users"], warehouse.fact, **kw), *columns)
+    # U1's rides point to the version before the move.
+    assert found() == [("U2", 2, "03-11", 40.0), ("U3", 1, "02-10", 25.5), ("U1", 0, None, None)]
+    assert found(across_versions=True) == [("U1", 2, "03-10", 40.0), ("U2", 2, "03-11", 40.0), ("U3", 1, "02-10", 25.5)]
+
+
+def test_snapshot_reports(warehouse):
+    fact, day = warehouse.fact, warehouse.snapshot_date
+    stations = reports.availability_rows(kpis.station_availability(warehouse.dims["stations"], fact, day))
+    assert values(stations) == [("S2", "South", -100.0, -1.0, 2.0), ("S1", "North", 100.0, 20.0, 0.0),
+                                ("S5", "East", 100.0, 4.0, 0.0)]
+    assert values(reports.availability_summary(stations)) == [(33.3, 3)]
+    revenue = reports.revenue_rows(kpis.revenue_by_channel_plan(fact, day))
+    assert values(revenue, "channel", "total_revenue") == [("app", 65.5), ("kiosk", 30.0), ("unknown", 10.0)]
+    assert values(reports.revenue_totals(revenue)) == [(105.5, 5, 21.1)]
+    assert sorted(values(reports.revenue_by(revenue, "plan_type"))) == [("monthly", 30.0), ("payg", 65.5), ("unknown", 10.0)]
+    assert values(reports.availability_summary(stations.where("false"))) == [(None, 0)]
+
+
+def test_recent_audit_shows_the_last_steps_first(warehouse):
+    rows = values(reports.recent_audit(audit_log(warehouse)), "load_id", "operation", "domain", "rows_inserted", "status")
+    assert len(rows) == 15 and {r[0] for r in rows[:13]} == {"b2"} and {r[4] for r in rows} == {"SUCCESS"}
+    assert [r[1] for r in rows[:9]] == ["KPI"] * 5 + ["MERGE"] + ["SCD2_MERGE"] * 3
+    assert rows[5] == ("b2", "MERGE", "rentals", 2, "SUCCESS")
+
+
 def test_ingest_raw_replaces_its_own_batch(spark, tmp_path):
     from spokeflow.sources.landing import ingest_raw
     folder = str(tmp_path / "b1")
