@@ -6,6 +6,8 @@ at once: counts are cumulative sums of per-batch changes, and each activity
 window is turned into a run of batches per rider (merged per rider, then
 counted with +1/-1 events).  Every window either runs over the small batch
 registry or over one key whose rows are bounded by the number of batches.
+The series read the fact only through its totals per batch, which can be stored
+and added to.
 """
 
 from __future__ import annotations
@@ -142,15 +144,49 @@ def revenue_by_channel_plan(fact: DataFrame, snapshot_date) -> DataFrame:
 
 # ------------------------------------------------------------------ series
 
+def ride_totals(fact: DataFrame) -> DataFrame:
+    """Rides, flagged rides, revenue and highest key per channel, plan and batch."""
+    return (_channel_plan(fact).groupBy("channel", "plan_type", "_seq")
+            .agg(F.count(F.lit(1)).alias("_n"), F.sum(_flag_int(F.col("is_flagged"))).alias("_f"),
+                 F.sum(money("price")).alias("_s"), F.max("rental_sk").alias("_last_sk")))
+
+
+def merged_ride_totals(totals: DataFrame) -> DataFrame:
+    """One row per channel, plan and batch again, after totals were put together."""
+    return (totals.groupBy("channel", "plan_type", "_seq")
+            .agg(*[F.sum(c).alias(c) for c in ("_n", "_f", "_s")], F.max("_last_sk").alias("_last_sk")))
+
+
+def departure_totals(fact: DataFrame) -> DataFrame:
+    """Rides per start station version, day and batch."""
+    return (fact.where(F.col("start_station_sk").isNotNull())
+            .groupBy("start_station_sk", "date_sk", "_seq").agg(F.count(F.lit(1)).alias("_k")))
+
+
+def rider_totals(fact: DataFrame) -> DataFrame:
+    """Last ride day per rider version and batch."""
+    return (fact.where(F.col("user_sk").isNotNull())
+            .groupBy("user_sk", "_seq").agg(F.max(F.to_date("start_time")).alias("_s")))
+
+
+def versions_since(dim: DataFrame, first_seq: int) -> DataFrame:
+    """The versions current at batch ``first_seq`` or later, older ones as if they began there.
+
+    Series over the batches from ``first_seq`` on come out the same as with the whole history.
+    """
+    return (dim.where(F.col("_end_seq").isNull() | (F.col("_end_seq") > first_seq))
+            .withColumns({"_closes": F.col("_closes") & (F.col("_seq") > first_seq),
+                          "_seq": F.greatest("_seq", F.lit(first_seq))}))
+
+
 def _running(col: str) -> Column:
     w = Window.orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return F.sum(col).over(w)
 
 
-def flagged_share_series(fact: DataFrame, batches: DataFrame) -> DataFrame:
+def flagged_share_series(rides: DataFrame, batches: DataFrame) -> DataFrame:
     """One row per batch: the flagged share of the fact as it stood after it."""
-    per = (fact.groupBy("_seq").agg(F.count(F.lit(1)).alias("_n"),
-                                    F.sum(_flag_int(F.col("is_flagged"))).alias("_f"))
+    per = (rides.groupBy("_seq").agg(F.sum("_n").alias("_n"), F.sum("_f").alias("_f"))
            .withColumnRenamed("_seq", "seq"))
     s = batches.join(F.broadcast(per), "seq", "left")
     total = F.coalesce(_running("_n"), F.lit(0)).cast("bigint")
@@ -220,7 +256,7 @@ def _covered_batches(intervals: DataFrame, key: str, batches: DataFrame) -> Data
     return _events_series(events, batches, ["_c"])
 
 
-def rider_engagement_series(dim_user: DataFrame, fact: DataFrame, batches: DataFrame,
+def rider_engagement_series(dim_user: DataFrame, riders: DataFrame, batches: DataFrame,
                             calendar: DataFrame, first_day, n_batches: int,
                             days: int = ACTIVE_DAYS) -> DataFrame:
     """Engagement after every batch.
@@ -232,10 +268,8 @@ def rider_engagement_series(dim_user: DataFrame, fact: DataFrame, batches: DataF
     registered = (dim_user.where(~F.col("_closes")).select(F.col("_seq").alias("seq"))
                   .withColumn("_reg", F.lit(1)))
     reg = _events_series(registered, batches, ["_reg"]).select("seq", "_reg")
-    latest = (fact.where(F.col("user_sk").isNotNull())
-              .groupBy("user_sk", "_seq").agg(F.max(F.to_date("start_time")).alias("_s")))
     ends = dim_user.select("user_sk", "_end_seq")
-    spans = latest.join(ends, "user_sk")
+    spans = riders.join(ends, "user_sk")
     spans = _last_batch_on_or_before(F.date_add("_s", days), calendar, first_day, n_batches,
                                      spans)
     spans = spans.select("user_sk", F.col("_seq").alias("_lo"),
@@ -248,7 +282,7 @@ def rider_engagement_series(dim_user: DataFrame, fact: DataFrame, batches: DataF
                     pct("_act", "_reg").alias("engagement_ratio"))
 
 
-def station_availability_series(dim_station: DataFrame, fact: DataFrame, batches: DataFrame,
+def station_availability_series(dim_station: DataFrame, departures: DataFrame,
                                 targets: DataFrame, n_batches: int) -> DataFrame:
     """Availability rows of every target batch: each station version current
     at the batch, with the departures on the batch's date loaded by then."""
@@ -259,11 +293,9 @@ def station_availability_series(dim_station: DataFrame, fact: DataFrame, batches
                                                                   F.lit(n_batches)))).alias("seq"))
                .join(t, "seq")
                .withColumn("_day", F.date_format("snapshot_date", "yyyyMMdd").cast("int")))
-    per = (fact.where(F.col("start_station_sk").isNotNull())
-           .groupBy("start_station_sk", "date_sk", "_seq").agg(F.count(F.lit(1)).alias("_k")))
-    cond = ((open_in["station_sk"] == per["start_station_sk"])
-            & (open_in["_day"] == per["date_sk"]) & (per["_seq"] <= open_in["seq"]))
-    n = (open_in.join(per, cond, "left")
+    cond = ((open_in["station_sk"] == departures["start_station_sk"])
+            & (open_in["_day"] == departures["date_sk"]) & (departures["_seq"] <= open_in["seq"]))
+    n = (open_in.join(departures, cond, "left")
          .groupBy("seq", "snapshot_date", "station_sk", "station_id", "city_zone", "capacity")
          .agg(F.coalesce(F.sum("_k"), F.lit(0)).alias("_n")))
     return n.select("seq", "snapshot_date", "station_sk", "station_id", "city_zone",
@@ -272,17 +304,15 @@ def station_availability_series(dim_station: DataFrame, fact: DataFrame, batches
                     F.col("_n").cast("double").alias("avg_docks_free"))
 
 
-def revenue_series(fact: DataFrame, targets: DataFrame, n_batches: int) -> DataFrame:
+def revenue_series(rides: DataFrame, targets: DataFrame, n_batches: int) -> DataFrame:
     """Revenue per channel and plan after every target batch (cumulative per
     group over the batches, from the group's first rental on)."""
-    g = (_channel_plan(fact).groupBy("channel", "plan_type", "_seq")
-         .agg(F.count(F.lit(1)).alias("_n"), F.sum(money("price")).alias("_s")))
-    first = g.groupBy("channel", "plan_type").agg(F.min("_seq").alias("_first"))
+    first = rides.groupBy("channel", "plan_type").agg(F.min("_seq").alias("_first"))
     grid = first.select("channel", "plan_type",
                         F.explode(F.sequence(F.col("_first"), F.lit(n_batches))).alias("_seq"))
     w = (Window.partitionBy("channel", "plan_type").orderBy("_seq")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    cum = (grid.join(g, ["channel", "plan_type", "_seq"], "left")
+    cum = (grid.join(rides, ["channel", "plan_type", "_seq"], "left")
            .withColumn("_cn", F.sum("_n").over(w)).withColumn("_cs", F.sum("_s").over(w)))
     t = F.broadcast(targets.select(F.col("seq").alias("_seq"), "snapshot_date"))
     return (cum.join(t, "_seq")

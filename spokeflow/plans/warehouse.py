@@ -166,24 +166,32 @@ def warehouse_for(spark: SparkSession, root: str) -> Warehouse:
 
 # ------------------------------------------------------------------ series
 
-def kpi_series(wh: Warehouse) -> dict[str, DataFrame]:
-    """The five KPI snapshot tables, one snapshot per date (its last batch)."""
-    if "series" in wh._cache:
-        return wh._cache["series"]
-    t = wh.targets
-    semi = F.broadcast(t.select("seq"))
-    users, bikes, stations = wh.dims["users"], wh.dims["bikes"], wh.dims["stations"]
-    out = {
-        "kpi_flagged_share": kpis.flagged_share_series(wh.fact, wh.batches).join(semi, "seq"),
+def snapshot_series(rides: DataFrame, departures: DataFrame, riders: DataFrame, dims: dict[str, DataFrame],
+                    batches: DataFrame, calendar: DataFrame, first_day: dt.date | None,
+                    last_seq: int) -> dict[str, DataFrame]:
+    """The five KPI snapshot tables of ``batches``, one snapshot per date (its last batch).
+
+    ``rides``, ``departures`` and ``riders`` are totals of the fact (see ``kpis``).
+    """
+    targets = target_batches(batches)
+    semi = F.broadcast(targets.select("seq"))
+    return {
+        "kpi_flagged_share": kpis.flagged_share_series(rides, batches).join(semi, "seq"),
         "kpi_rider_engagement": kpis.rider_engagement_series(
-            users, wh.fact, wh.batches, wh.calendar, wh.first_day(), wh.n_batches).join(semi, "seq"),
-        "kpi_fleet_health": kpis.fleet_health_series(bikes, wh.batches).join(semi, "seq"),
-        "kpi_station_availability": kpis.station_availability_series(
-            stations, wh.fact, wh.batches, t, wh.n_batches),
-        "kpi_revenue_by_channel_plan": kpis.revenue_series(wh.fact, t, wh.n_batches),
+            dims["users"], riders, batches, calendar, first_day, last_seq).join(semi, "seq"),
+        "kpi_fleet_health": kpis.fleet_health_series(dims["bikes"], batches).join(semi, "seq"),
+        "kpi_station_availability": kpis.station_availability_series(dims["stations"], departures, targets, last_seq),
+        "kpi_revenue_by_channel_plan": kpis.revenue_series(rides, targets, last_seq),
     }
-    wh._cache["series"] = out
-    return out
+
+
+def kpi_series(wh: Warehouse) -> dict[str, DataFrame]:
+    """The KPI snapshots of the whole history."""
+    if "series" not in wh._cache:
+        wh._cache["series"] = snapshot_series(
+            kpis.ride_totals(wh.fact), kpis.departure_totals(wh.fact), kpis.rider_totals(wh.fact), wh.dims,
+            wh.batches, wh.calendar, wh.first_day(), wh.n_batches)
+    return wh._cache["series"]
 
 
 def audit_log(wh: Warehouse) -> DataFrame:

@@ -7,6 +7,7 @@ by ``_epoch`` (the micro-batch that wrote them):
     kept/<domain>/  per-batch newest rows, typed and quality-checked
     dims/<domain>/  version starts (validity is derived when read)
     fact/           rental fact
+    totals/<name>/  what the KPIs need of the fact, see ``totals``
     audit/          one row per step and batch, failed tries included
     plans/          the batches that each epoch took on
     kpi/<name>/     snapshots, partitioned by snapshot_date (a day's last run wins)
@@ -36,11 +37,12 @@ from ..operators.fact import build_fact
 from ..operators.keys import assign_surrogate_keys
 from ..operators.scd2 import dimension_rows, new_versions, with_validity
 from ..operators.validation import clean_feed
-from ..plans.warehouse import Warehouse, kept_rows, kpi_series, with_batches
+from ..plans.warehouse import Warehouse, kept_rows, snapshot_series, with_batches
 from ..session import checkpoint_root, materialize
 from ..specs import ALL_DOMAINS, DIMENSION_DOMAINS, RENTALS, domain
 from .state import read_table, state_path, write_table
 from .steps import StepLog, utc_now
+from .totals import add_rides, rides_before, totals_for
 
 
 def purge_counts(raw: dict[str, DataFrame]) -> DataFrame:
@@ -195,7 +197,9 @@ def advance(spark: SparkSession, state: str, feeds: dict[str, DataFrame], epoch:
     """
     checkpoint_root(spark)
     prior = load_state(spark, state)
-    finished = not prior_epochs(spark, state).where(F.col("_epoch") == epoch).isEmpty()
+    earlier = prior_epochs(spark, state)
+    last = earlier.agg(F.max("_epoch")).first()[0]
+    finished = last is not None and epoch <= last
     plan = None if finished else taken_on(spark, state, epoch)
     if plan:
         # Files that landed since the first try wait for the next epoch.
@@ -208,16 +212,15 @@ def advance(spark: SparkSession, state: str, feeds: dict[str, DataFrame], epoch:
         if files.isEmpty():
             return 0
         if finished:
-            raise ValueError(f"epoch {epoch} is finished; new files need a new one")
+            raise ValueError(f"epoch {last} is finished; new files need a later one than {epoch}")
         first_seq = (max(r[2] for r in prior.batch_rows) + 1) if prior and prior.batch_rows else 1
         new_rows = collect_batches([feeds[s.name] for s in ALL_DOMAINS], first_seq)
         _write(files.withColumn("_epoch", F.lit(epoch)), _path(state, "files"))
         _write(spark.createDataFrame(new_rows, BATCH_SCHEMA).withColumn("_epoch", F.lit(epoch)), _path(state, "plans"))
     all_rows = (prior.batch_rows if prior else []) + new_rows
     new_batches = spark.createDataFrame(new_rows, BATCH_SCHEMA)
-    batches = spark.createDataFrame(all_rows, BATCH_SCHEMA)
     log = StepLog(spark, state, epoch, new_batches, before_step)
-    reg = prior_epochs(spark, state).unionByName(spark.createDataFrame([(epoch,)], "_epoch int"))
+    reg = earlier.unionByName(spark.createDataFrame([(epoch,)], "_epoch int"))
     seq_of = F.broadcast(new_batches.select(F.col("load_id").alias("_load_id"), "seq"))
 
     # Validation: per-batch newest rows of the new batches only; then their raw rows are purged.
@@ -262,28 +265,26 @@ def advance(spark: SparkSession, state: str, feeds: dict[str, DataFrame], epoch:
 
     # Fact: passing rentals whose id is not loaded yet, bound to current versions.
     def load():
-        known, start = None, 1
+        known, before = None, rides_before(spark, state, earlier)
         if prior and prior.fact is not None:
             ids = kept_new[RENTALS.name].where(F.col("dq_passed")).select("rental_id").distinct()
             known = prior.fact.select("rental_id").join(ids, "rental_id", "left_semi")
-            start = (prior.fact.agg(F.max("rental_sk")).first()[0] or 0) + 1
+        start = (before.agg(F.max("_last_sk")).first()[0] or 0) + 1
         added = build_fact(kept_new[RENTALS.name], dims, start, known)
         _write(added.withColumn("_epoch", F.lit(epoch)), _path(state, "fact"))
+        add_rides(state, epoch, before, added, new_rows[0][2])
         return au.curation_counts(kept_new[RENTALS.name], added, closes=False)
 
     log.run("CURATED", RENTALS.name, "FACT_RENTAL", "MERGE", load, processed="_pass", inserted="_added")
 
-    fact = _committed(_read(spark, _path(state, "fact")), reg)
-    if fact is None:
-        fact = build_fact(kept_new[RENTALS.name], dims).limit(0)
-    wh = Warehouse(spark=spark, batch_rows=all_rows, batches=batches,
-                   targets=target_batches(batches), calendar=batch_calendar(spark, all_rows),
-                   feeds={}, kept=kept_new, dims=dims, load_fact=lambda: fact,
-                   started=utc_now(), finished=utc_now())
-    dates = new_batches.select("snapshot_date").distinct()
-    wh.targets = target_batches(batches).join(F.broadcast(dates), "snapshot_date", "left_semi")
+    # KPIs: snapshots of the new batches only, from totals that the new rides were added to.
+    first_seq = new_rows[0][2]
+    series = snapshot_series(
+        *totals_for(spark, state, epoch, reg, first_seq, [r[3] for r in new_rows]),
+        {name: kpis.versions_since(dim, first_seq) for name, dim in dims.items()},
+        new_batches, batch_calendar(spark, all_rows), all_rows[0][3], all_rows[-1][2])
     for name, of_domain in au.KPI_STEPS:
-        log.run("ANALYTICS", of_domain, name.upper(), "KPI", partial(write_snapshot, wh, state, name), kpi=name)
+        log.run("ANALYTICS", of_domain, name.upper(), "KPI", partial(write_snapshot, series[name], state, name), kpi=name)
     _write(new_batches.withColumn("_epoch", F.lit(epoch)), _path(state, "batches"))
     return len(new_rows)
 
@@ -307,9 +308,8 @@ KPI_COLUMNS = {"kpi_flagged_share": kpis.FLAGGED_COLUMNS,
                "kpi_revenue_by_channel_plan": kpis.REVENUE_COLUMNS}
 
 
-def write_snapshot(wh: Warehouse, state: str, name: str) -> None:
-    """One KPI's snapshots of the target dates; a date's last batch wins."""
-    rows = kpi_series(wh)[name].join(F.broadcast(wh.targets.select("seq")), "seq", "left_semi")
+def write_snapshot(rows: DataFrame, state: str, name: str) -> None:
+    """Stores one KPI's snapshots; those of a date replace the earlier ones."""
     computed = F.lit(utc_now()).cast("timestamp_ntz")
     _write(rows.select(*KPI_COLUMNS[name]).withColumn("_computed_at", computed),
            _path(state, "kpi", name), "snapshot_date")

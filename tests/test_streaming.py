@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from spokeflow.plans.warehouse import build_warehouse
+from spokeflow.plans.warehouse import build_warehouse, kpi_series
 from spokeflow.sources.tables import read_feeds
 from spokeflow.specs import ALL_DOMAINS, DIMENSION_DOMAINS
 from spokeflow.streaming import jobs, pipeline
@@ -46,8 +46,10 @@ def test_three_increments_equal_whole_history(spark, feeds, tmp_dir):
     for spec in DIMENSION_DOMAINS:
         assert natural(inc.dims[spec.name], spec) == natural(whole.dims[spec.name], spec)
     assert fact_rows(inc.fact, inc.dims) == fact_rows(whole.fact, whole.dims)
-    k1 = pipeline.read_kpi(spark, state, "kpi_flagged_share")
-    assert k1.count() == len({r[3] for r in whole.batch_rows})
+    for name, series in kpi_series(whole).items():
+        columns = [c for c in pipeline.KPI_COLUMNS[name] if not c.endswith("_sk")]
+        stored = pipeline.read_kpi(spark, state, name).select(*columns)
+        assert sorted(map(repr, stored.collect())) == sorted(map(repr, series.select(*columns).collect())), name
 
 
 def test_retried_epoch_overwrites_its_own_output(spark, feeds, tmp_dir):
