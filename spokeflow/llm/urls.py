@@ -5,7 +5,8 @@ a host covers one interval of the sorted hosts: itself and all subdomains.  Urls
 are dealt into sorted ranges of bounded size, and every range gets the rules
 whose intervals reach into it.  One sweep over a range keeps a stack of the
 rules that are open at the present host, the innermost on top, and compares
-only their paths.  A host with very many urls spans several ranges.
+only their paths.  A host with very many urls spans several ranges, and if there are more
+urls than the most ranges hold, every range is dealt into slices that each get its rules.
 
 Defined results: null urls and urls without ``://`` have empty host and path and
 match no rule; rows that repeat are judged alike; null ids are kept; other
@@ -18,6 +19,7 @@ from __future__ import annotations
 
 from bisect import bisect_right
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +29,8 @@ RULES = (("allow", "org", "/"), ("block", "example.org", "/es/"), ("block", "exa
          ("allow", "com", "/fr/"), ("block", "com", "/de/"))
 DEFAULT = "allow"
 RANGE_ROWS = 50_000
-# Urls whose keys set the limits of the ranges; they decide about the load only.
+MOST_RANGES = 1_000
+# About so many urls, drawn at random, set the limits of the ranges; they decide about the load only.
 LIMIT_ROWS = 20_000
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -39,11 +42,11 @@ def host_key(host: str) -> str:
 
 
 def url_parts(pages: DataFrame) -> DataFrame:
-    """page_id, host, path, key (reversed host) and spread, which orders urls of one host."""
+    """page_id, host, path, key (reversed host) and spread, which orders urls of one host, equal rows too."""
     part = lambda group: F.coalesce(F.regexp_extract("url", r"(?s)^.*?://([^/?#]*)([^?#]*)", group), F.lit(""))
     return (pages.select("page_id", F.translate(part(1), UPPER, LOWER).alias("host"), part(2).alias("path"))
             .withColumn("key", F.concat(F.array_join(F.reverse(F.split("host", r"\.")), "\0"), F.lit("\0")))
-            .withColumn("spread", F.xxhash64("page_id", "path")))
+            .withColumn("spread", F.xxhash64(F.monotonically_increasing_id())))
 
 
 def sweep(urls: list[tuple[str, str]], rules: list[tuple[str, str, str, str]]) -> list[tuple[str, str] | None]:
@@ -65,17 +68,20 @@ def sweep(urls: list[tuple[str, str]], rules: list[tuple[str, str, str, str]]) -
     return out
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, default: str = DEFAULT) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: DataFrame, default: str = DEFAULT, range_rows: int = RANGE_ROWS,
+               most_ranges: int = MOST_RANGES) -> DataFrame:
     """One row per page: page_id, host, path, rule, verdict.  ``rules``: verdict, host, path."""
     urls = url_parts(pages)
-    ranges = -(-pages.count() // RANGE_ROWS)
-    sample = sorted(map(tuple, urls.select("key", "spread").orderBy("spread", "key").limit(LIMIT_ROWS)
-                        .selectExpr("key", "xxhash64(spread) AS spread").collect()))
+    total = pages.count()
+    ranges = min(-(-total // range_rows), most_ranges)
+    slices = max(1, -(-total // (range_rows * most_ranges)))
+    drawn = urls.select("key", "spread").where(F.rand(0) * total < LIMIT_ROWS)
+    sample = sorted(map(tuple, drawn.collect())) if ranges > 1 else []
     limits = [sample[k * len(sample) // ranges] for k in range(1, ranges)] if sample else []
 
-    @F.udf("int")
-    def range_of(key: str, spread: int) -> int:
-        return bisect_right(limits, (key, spread))
+    @F.pandas_udf("int")
+    def range_of(key: pd.Series, spread: pd.Series) -> pd.Series:
+        return pd.Series([bisect_right(limits, at) for at in zip(key, spread)], dtype="int32")
 
     @F.udf("array<int>")
     def ranges_of(host: str) -> list[int]:
@@ -94,6 +100,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = DEFAULT) -> Da
         return own.select(columns).append_column("rule", pa.array([f and f[0] for f in found], pa.string())) \
             .append_column("verdict", pa.array([f[1] if f else default for f in found], pa.string()))
 
-    dealt = urls.withColumn("range", range_of("key", F.xxhash64("spread")))
-    reach = rules.select("verdict", "host", "path", F.explode(ranges_of("host")).alias("range"))
-    return dealt.groupBy("range").cogroup(reach.groupBy("range")).applyInArrow(run, schema)
+    dealt = urls.withColumns({"range": range_of("key", "spread"), "slice": F.pmod("spread", F.lit(slices)).cast("int")})
+    reach = (rules.select("verdict", "host", "path", F.explode(ranges_of("host")).alias("range"))
+             .withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1)))))
+    return dealt.groupBy("range", "slice").cogroup(reach.groupBy("range", "slice")).applyInArrow(run, schema)

@@ -321,6 +321,29 @@ def test_url_rules(spark):
     assert urls.judge_urls(table.where("false"), rules).count() == 0
 
 
+def test_url_rules_in_many_ranges_equal_brute_force(spark):
+    draw = random.Random(3)
+    hosts = ["org", "a.org", "b.a.org", "ba.org", "com", "x.com", "com.x", ""]
+    paths = ["", "/", "/d", "/de/", "/de/1", "/é"]
+    rules = sorted({(h, p): ("allow" if draw.random() < 0.5 else "block", h, p)
+                    for h in hosts[:-1] for p in paths if draw.random() < 0.5}.values())
+    # One url holds a third of the rows.
+    pages = [(i, f"s://{draw.choice(hosts)}{draw.choice(paths)}?q") for i in range(400)] + [(None, "s://b.a.org/de/1")] * 200
+
+    def judged(url):
+        host, slash, path = url[4:-2 if url.endswith("?q") else None].partition("/")
+        fits = [(len(h + p), len(h), h + p, v) for v, h, p in rules
+                if ("." + host).endswith("." + h) and (slash + path).startswith(p)]
+        return max(fits)[2:] if fits else (None, "allow")
+
+    want = sorted(repr((i, *judged(u))) for i, u in pages)
+    table = spark.createDataFrame(pages, "page_id long, url string").selectExpr("*", "'x' AS host", "1 AS key", "2 AS slice")
+    named = spark.createDataFrame(rules, "verdict string, host string, path string")
+    for range_rows, most in ((50_000, 1_000), (20, 1_000), (20, 4)):
+        got = urls.judge_urls(table, named, range_rows=range_rows, most_ranges=most)
+        assert sorted(repr((r["page_id"], r["rule"], r["verdict"])) for r in got.collect()) == want
+
+
 def test_token_counts_equal_the_tokenizer(docs, rows):
     from tokenizers import Tokenizer, models, pre_tokenizers
     pieces = token_counts.piece_scores(os.path.join(os.environ["TOKENIZER_DIR"], PIECES_FILE))
