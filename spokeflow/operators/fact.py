@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ..specs import BIKES, STATIONS, USERS
 from .keys import assign_surrogate_keys
+from .repeats import split_repeated
 
 FACT_COLUMNS = ["rental_sk", "rental_id", "user_sk", "bike_sk", "start_station_sk",
                 "end_station_sk", "date_sk", "plan_type", "channel", "device_info",
@@ -24,13 +25,14 @@ _PAYLOAD = ["user_id", "bike_id", "start_station_id", "end_station_id", "start_t
 def first_passing(kept_rentals: DataFrame) -> DataFrame:
     """Per rental id, the passing kept row of the earliest batch.
 
-    A ``min`` over (batch, row) is a partially aggregated reduction, safe for
-    a rental id that repeats in every batch.
+    Only rentals that may have several rows are compared.  A ``min`` over (batch, row) is
+    a partially aggregated reduction, safe for a rental id that repeats in every batch.
     """
-    rows = kept_rentals.where(F.col("dq_passed"))
-    first = rows.groupBy("rental_id").agg(
-        F.min(F.struct("_seq", *_PAYLOAD)).alias("_r"))
-    return first.select("rental_id", *[F.col(f"_r.{c}").alias(c) for c in ["_seq", *_PAYLOAD]])
+    columns = ["_seq", *_PAYLOAD]
+    once, rest = split_repeated(kept_rentals.where(F.col("dq_passed")), "rental_id")
+    first = rest.groupBy("rental_id").agg(F.min(F.struct(*columns)).alias("_r"))
+    return once.select("rental_id", *columns).unionByName(
+        first.select("rental_id", *[F.col(f"_r.{c}").alias(c) for c in columns]))
 
 
 def bind(rows: DataFrame, dim: DataFrame, id_col: str, key: str, sk: str, out: str) -> DataFrame:

@@ -22,6 +22,7 @@ from ..operators import audit as au
 from ..operators import kpis
 from ..operators.batches import batch_calendar, batches_frame, collect_batches, target_batches
 from ..operators.fact import build_fact
+from ..operators.repeats import split_repeated
 from ..operators.scd2 import build_dimension
 from ..operators.validation import clean_feed, latest_per_key, order_key, type_and_check
 from ..session import checkpoint_root, materialize
@@ -37,18 +38,29 @@ def with_batches(cleaned: DataFrame, batches: DataFrame) -> DataFrame:
     return cleaned.join(b, "_load_id")
 
 
-def kept_rows(cleaned: DataFrame, spec: DomainSpec) -> DataFrame:
-    """Per batch and cleaned key, the newest row, typed and quality-checked."""
-    picked = latest_per_key(cleaned, spec, ["_seq", "_as_of", spec.key])
-    picked = picked.withColumn("_order", order_key(spec))
-    return type_and_check(picked, spec, LINEAGE_KEEP)
+def kept_rows(cleaned: DataFrame, spec: DomainSpec, all_batches: bool = False) -> DataFrame:
+    """Per batch and cleaned key, the newest row, typed and quality-checked.
+
+    ``_order`` ranks the rows of a key.  With ``all_batches`` no others will join these rows, and
+    a rental delivered only once has no ``_order``: it would hold the row's texts a second time.
+    """
+    by = ["_seq", "_as_of", spec.key]
+    if spec is not RENTALS:
+        picked = latest_per_key(cleaned, spec, by).withColumn("_order", order_key(spec))
+        return type_and_check(picked, spec, LINEAGE_KEEP)
+    once, rest = split_repeated(cleaned, spec.key)
+    once = once.withColumn("_order", F.when(F.lit(not all_batches), order_key(spec)))
+    rest = latest_per_key(rest, spec, by).withColumn("_order", order_key(spec))
+    return type_and_check(once, spec, LINEAGE_KEEP).unionByName(type_and_check(rest, spec, LINEAGE_KEEP))
 
 
 def validated_table(kept: DataFrame, spec: DomainSpec) -> DataFrame:
     """One row per key over all batches: the newest kept row (upsert by key)."""
     cols = [c for c in kept.columns if c != "_order"]
-    best = kept.groupBy(spec.key).agg(F.max(F.struct("_order", *cols)).alias("_v"))
-    return best.select(*[F.col(f"_v.{c}").alias(c) for c in cols])
+    once, rest = split_repeated(kept, spec.key) if spec is RENTALS else (None, kept)
+    best = rest.groupBy(spec.key).agg(F.max(F.struct("_order", *cols)).alias("_v"))
+    best = best.select(*[F.col(f"_v.{c}").alias(c) for c in cols])
+    return best if once is None else once.select(*cols).unionByName(best)
 
 
 class Layer(dict):
@@ -142,7 +154,7 @@ def build_warehouse(spark: SparkSession, feeds: dict[str, DataFrame]) -> Warehou
     rows = collect_batches([feeds[s.name] for s in ALL_DOMAINS])
     batches = batches_frame(spark, rows)
     kept = Layer(lambda name: materialize(kept_rows(
-        with_batches(clean_feed(feeds[name], BY_NAME[name]), batches), BY_NAME[name])))
+        with_batches(clean_feed(feeds[name], BY_NAME[name]), batches), BY_NAME[name], all_batches=True)))
     dims = Layer(lambda name: build_dimension(kept[name], BY_NAME[name]))
     return Warehouse(spark=spark, batch_rows=rows, batches=batches,
                      targets=target_batches(batches), calendar=batch_calendar(spark, rows),
