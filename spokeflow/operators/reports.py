@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.rounding import decimal_ratio, money, round_half_up_ratio, round_money
+from .repeats import split_repeated
 
 
 def _to_text(col: str) -> Column:
@@ -281,9 +282,10 @@ def conflicting_resends(rentals: DataFrame, data: list[str]) -> DataFrame:
     """Per rental id delivered more than once: copies, batches, versions of the
     ``data`` fields, and whether prices or rows of one file disagree.
 
-    Only the ids are counted over all rows; the other fields are compared for
+    Only the ids are counted over all rows; the other fields are moved and compared for
     the few ids that repeat.
     """
+    _, rentals = split_repeated(rentals, "rental_id")
     repeated = (rentals.where(F.col("rental_id").isNotNull()).groupBy("rental_id")
                 .agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1))
     rows = (rentals.join(repeated, "rental_id")
