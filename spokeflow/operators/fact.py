@@ -1,5 +1,10 @@
 """Loading the rental fact: each passing rental once, bound to the dimension
-versions current when it loads, never updated afterwards."""
+versions current when it loads, never updated afterwards.
+
+Stations are few, so their keys are stored with the rides.  Riders and bikes grow with the
+rides, and binding them moves every ride; their keys are looked up by whoever reads them,
+with only the columns that the reader needs.
+"""
 
 from __future__ import annotations
 
@@ -49,6 +54,24 @@ def bind(rows: DataFrame, dim: DataFrame, id_col: str, key: str, sk: str, out: s
     return rows.join(versions, cond, "left").drop("_k", "_vs", "_ve")
 
 
+SEQ_SHIFT = 40  # a version's batch stands above its key in one number
+
+
+def look_up(rows: DataFrame, dim: DataFrame, id_col: str, key: str, sk: str, out: str) -> DataFrame:
+    """Adds ``out`` like ``bind``, as a subquery: Spark leaves it out of plans that do not read ``out``.
+
+    A version ends where the next one of its key starts, so the newest one that
+    had started is the current one.  A key has at most one version per batch.
+    """
+    version = F.shiftleft(F.col("_seq").cast("bigint"), SEQ_SHIFT) + F.col(sk)
+    versions = (dim.select(F.col(key).alias("_k"), version.alias("_version"))
+                .where(F.col("_k") == F.col(id_col).outer())
+                .select(F.collect_list("_version")).scalar())
+    started = F.filter("_versions", lambda v: F.shiftright(v, SEQ_SHIFT) <= F.col("_seq"))
+    return (rows.withColumn("_versions", versions)
+            .withColumn(out, F.array_max(started).bitwiseAND(F.lit((1 << SEQ_SHIFT) - 1))).drop("_versions"))
+
+
 def build_fact(kept_rentals: DataFrame, dims: dict[str, DataFrame],
                sk_start: int = 1,
                known_ids: DataFrame | None = None) -> DataFrame:
@@ -60,8 +83,6 @@ def build_fact(kept_rentals: DataFrame, dims: dict[str, DataFrame],
     if known_ids is not None:
         rows = rows.join(known_ids, "rental_id", "left_anti")
     st, bk, us = dims[STATIONS.name], dims[BIKES.name], dims[USERS.name]
-    rows = bind(rows, us, "user_id", USERS.key, USERS.sk, "user_sk")
-    rows = bind(rows, bk, "bike_id", BIKES.key, BIKES.sk, "bike_sk")
     rows = bind(rows, st, "start_station_id", STATIONS.key, STATIONS.sk, "start_station_sk")
     rows = bind(rows, st, "end_station_id", STATIONS.key, STATIONS.sk, "end_station_sk")
     rows = rows.withColumns({
@@ -71,7 +92,9 @@ def build_fact(kept_rentals: DataFrame, dims: dict[str, DataFrame],
         "_curated_at": F.col("_as_of"),
     })
     # Rental keys need only be unique: number rows where they are, no sort.
-    return assign_surrogate_keys(rows, "rental_sk", None, start=sk_start)
+    rows = assign_surrogate_keys(rows, "rental_sk", None, start=sk_start)
+    rows = look_up(rows, us, "user_id", USERS.key, USERS.sk, "user_sk")
+    return look_up(rows, bk, "bike_id", BIKES.key, BIKES.sk, "bike_sk")
 
 
 def fact_output(fact: DataFrame) -> DataFrame:
