@@ -58,18 +58,16 @@ SEQ_SHIFT = 40  # a version's batch stands above its key in one number
 
 
 def look_up(rows: DataFrame, dim: DataFrame, id_col: str, key: str, sk: str, out: str) -> DataFrame:
-    """Adds ``out`` like ``bind``, as a subquery: Spark leaves it out of plans that do not read ``out``.
+    """Adds ``out`` like ``bind``, from one row per key: Spark leaves the join out of plans that do not read ``out``.
 
     A version ends where the next one of its key starts, so the newest one that
     had started is the current one.  A key has at most one version per batch.
     """
     version = F.shiftleft(F.col("_seq").cast("bigint"), SEQ_SHIFT) + F.col(sk)
-    versions = (dim.select(F.col(key).alias("_k"), version.alias("_version"))
-                .where(F.col("_k") == F.col(id_col).outer())
-                .select(F.collect_list("_version")).scalar())
+    versions = dim.groupBy(F.col(key).alias("_k")).agg(F.collect_list(version).alias("_versions"))
     started = F.filter("_versions", lambda v: F.shiftright(v, SEQ_SHIFT) <= F.col("_seq"))
-    return (rows.withColumn("_versions", versions)
-            .withColumn(out, F.array_max(started).bitwiseAND(F.lit((1 << SEQ_SHIFT) - 1))).drop("_versions"))
+    current = F.array_max(started).bitwiseAND(F.lit((1 << SEQ_SHIFT) - 1))
+    return rows.join(versions, F.col(id_col) == F.col("_k"), "left").select(*rows.columns, current.alias(out))
 
 
 def build_fact(kept_rentals: DataFrame, dims: dict[str, DataFrame],

@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from spokeflow.operators.fact import look_up
 from spokeflow.plans import queries as Q
 from spokeflow.plans.warehouse import build_warehouse
 from spokeflow.sources.tables import read_feeds
@@ -44,3 +45,18 @@ def test_daily_availability_filters_the_stored_rides(spark, data_dir):
     text = plan_text(Q.kpi_station_availability(spark, os.path.join(data_dir, "sf0.001")))
     scan = next(line for line in text.splitlines() if "FileScan" in line and "start_station_sk" in line)
     assert "EqualTo(date_sk" in scan and "device_info" not in scan
+
+
+def test_reports_move_rides_only_for_the_keys_that_they_read(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    assert "Join" not in plan_text(Q.kpi_revenue_by_channel_plan(spark, root))
+    scans = [line for line in plan_text(Q.kpi_rider_engagement_by_id(spark, root)).splitlines() if "FileScan" in line]
+    assert scans and not any("bike_id" in line or "device_info" in line for line in scans)
+
+
+def test_a_ride_is_looked_up_among_the_versions_of_its_own_rider(spark):
+    rides = spark.createDataFrame([("R1", "U1", 1), ("R2", "U1", 3), ("R3", "U2", 3), ("R4", "U3", 3), ("R5", "U2", 1)],
+                                  "rental_id string, user_id string, _seq int")
+    dim = spark.createDataFrame([("U1", 1, 1), ("U1", 3, 3), ("U2", 2, 2)], "user_id string, _seq int, user_sk bigint")
+    found = look_up(rides, dim, "user_id", "user_id", "user_sk", "user_sk")
+    assert {r["rental_id"]: r["user_sk"] for r in found.collect()} == {"R1": 1, "R2": 3, "R3": 2, "R4": None, "R5": None}
