@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..session import scratch_path
+from ..session import materialize, scratch_path
 from ..sources import landing
 from ..sources.tables import table_path
 from ..specs import ALL_DOMAINS
@@ -121,6 +121,8 @@ def start_refresh_stream(spark: SparkSession, feed_dirs: dict[str, tuple[str, st
                for spec in ALL_DOMAINS}
 
     def body(batch: DataFrame, epoch: int) -> None:
+        # A micro-batch is read anew, all columns of all domains, by each step that uses it.
+        batch = materialize(batch)
         feeds = {name: batch.where(F.col("_domain") == name).select(*cols)
                  for name, cols in columns.items()}
         pipeline.advance(spark, state, feeds, epoch)
