@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import scratch_path
+from ..session import STORED_AS, scratch_path
 
 # Words are maximal runs of anything but ASCII white space.
 SPACES = "\\x20\\x09-\\x0D"
@@ -27,7 +27,7 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     call; the cluster's retention of ``spark.checkpoint.dir`` clears it.
     """
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.options(**STORED_AS).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

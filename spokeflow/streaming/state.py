@@ -7,6 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
+from ..session import STORED_AS
+
 
 def state_path(state: str, *parts: str) -> str:
     return os.path.join(state, *parts)
@@ -22,5 +24,5 @@ def read_table(spark: SparkSession, path: str, schema: str | None = None) -> Dat
 
 def write_table(df: DataFrame, path: str, *partition: str) -> None:
     """Writes ``df``, replacing only the partitions that it has rows for."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (df.write.mode("overwrite").options(**STORED_AS, partitionOverwriteMode="dynamic")
      .partitionBy(*partition).parquet(path))

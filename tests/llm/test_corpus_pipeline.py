@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline as pipeline
+from spokeflow.llm.common import staged
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, kept string, score int, copies int, size int"
 
@@ -79,3 +80,8 @@ def test_packing_places_every_token(spark, docs, folder):
     packed = stage("best-fit packing")(spark, docs, folder)
     assert packed.where("piece = 0").count() == docs.count()
     assert stage("best-fit packing")(spark, docs.limit(0), folder).count() == 0
+
+
+def test_texts_between_stages_are_stored_with_a_dense_compression(spark):
+    files = staged(spark.range(3), "numbers").inputFiles()
+    assert files and all(".zstd." in file for file in files)
