@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..specs import BIKES, STATIONS, USERS
 from .keys import assign_surrogate_keys
-from .repeats import split_repeated
+from .repeats import split_kept
 
 FACT_COLUMNS = ["rental_sk", "rental_id", "user_sk", "bike_sk", "start_station_sk",
                 "end_station_sk", "date_sk", "plan_type", "channel", "device_info",
@@ -27,14 +27,14 @@ _PAYLOAD = ["user_id", "bike_id", "start_station_id", "end_station_id", "start_t
             "_as_of", "_load_id"]
 
 
-def first_passing(kept_rentals: DataFrame) -> DataFrame:
+def first_passing(kept_rentals: DataFrame, all_batches: bool = False) -> DataFrame:
     """Per rental id, the passing kept row of the earliest batch.
 
     Only rentals that may have several rows are compared.  A ``min`` over (batch, row) is
     a partially aggregated reduction, safe for a rental id that repeats in every batch.
     """
     columns = ["_seq", *_PAYLOAD]
-    once, rest = split_repeated(kept_rentals.where(F.col("dq_passed")), "rental_id")
+    once, rest = split_kept(kept_rentals.where(F.col("dq_passed")), "rental_id", all_batches)
     first = rest.groupBy("rental_id").agg(F.min(F.struct(*columns)).alias("_r"))
     return once.select("rental_id", *columns).unionByName(
         first.select("rental_id", *[F.col(f"_r.{c}").alias(c) for c in columns]))
@@ -70,19 +70,18 @@ def look_up(rows: DataFrame, dim: DataFrame, id_col: str, key: str, sk: str, out
     return rows.join(versions, F.col(id_col) == F.col("_k"), "left").select(*rows.columns, current.alias(out))
 
 
-def build_fact(kept_rentals: DataFrame, dims: dict[str, DataFrame],
-               sk_start: int = 1,
-               known_ids: DataFrame | None = None) -> DataFrame:
-    """New fact rows from the kept rentals of one or more batches.
+def build_rides(kept_rentals: DataFrame, stations: DataFrame,
+                sk_start: int = 1,
+                known_ids: DataFrame | None = None, all_batches: bool = False) -> DataFrame:
+    """New fact rows from the kept rentals of one or more batches, without rider and bike keys.
 
     ``known_ids`` holds rental ids already in the fact; those never change.
     """
-    rows = first_passing(kept_rentals)
+    rows = first_passing(kept_rentals, all_batches)
     if known_ids is not None:
         rows = rows.join(known_ids, "rental_id", "left_anti")
-    st, bk, us = dims[STATIONS.name], dims[BIKES.name], dims[USERS.name]
-    rows = bind(rows, st, "start_station_id", STATIONS.key, STATIONS.sk, "start_station_sk")
-    rows = bind(rows, st, "end_station_id", STATIONS.key, STATIONS.sk, "end_station_sk")
+    rows = bind(rows, stations, "start_station_id", STATIONS.key, STATIONS.sk, "start_station_sk")
+    rows = bind(rows, stations, "end_station_id", STATIONS.key, STATIONS.sk, "end_station_sk")
     rows = rows.withColumns({
         "date_sk": F.date_format("start_time", "yyyyMMdd").cast("int"),
         "anomaly_score": F.lit(0.0).cast("double"),
@@ -90,9 +89,20 @@ def build_fact(kept_rentals: DataFrame, dims: dict[str, DataFrame],
         "_curated_at": F.col("_as_of"),
     })
     # Rental keys need only be unique: number rows where they are, no sort.
-    rows = assign_surrogate_keys(rows, "rental_sk", None, start=sk_start)
-    rows = look_up(rows, us, "user_id", USERS.key, USERS.sk, "user_sk")
-    return look_up(rows, bk, "bike_id", BIKES.key, BIKES.sk, "bike_sk")
+    return assign_surrogate_keys(rows, "rental_sk", None, start=sk_start)
+
+
+def add_keys(rides: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """The fact: ``rides`` with the keys of their riders and bikes."""
+    rides = look_up(rides, dims[USERS.name], "user_id", USERS.key, USERS.sk, "user_sk")
+    return look_up(rides, dims[BIKES.name], "bike_id", BIKES.key, BIKES.sk, "bike_sk")
+
+
+def build_fact(kept_rentals: DataFrame, dims: dict[str, DataFrame],
+               sk_start: int = 1,
+               known_ids: DataFrame | None = None) -> DataFrame:
+    """New fact rows with all their keys, see ``build_rides``."""
+    return add_keys(build_rides(kept_rentals, dims[STATIONS.name], sk_start, known_ids), dims)
 
 
 def fact_output(fact: DataFrame) -> DataFrame:

@@ -42,3 +42,11 @@ def split_repeated(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     and some that are alone as well.  NULL counts as a key."""
     counts = rows.groupBy(F.xxhash64(key).alias("_hash")).agg(F.count(F.lit(1)).alias("_n"))
     return split_marked(rows, key, bit_map(counts.where("_n > 1").select("_hash")))
+
+
+def split_kept(kept: DataFrame, key: str, all_batches: bool = False) -> tuple[DataFrame, DataFrame]:
+    """``split_repeated`` of validated rows.  Those of all batches were told apart before: a row
+    that is alone has no ``_order``."""
+    if all_batches:
+        return kept.where("_order is null"), kept.where("_order is not null")
+    return split_repeated(kept, key)

@@ -242,17 +242,17 @@ def masked_fact_operations(spark: SparkSession, root: str, role: str = "operatio
 
 def kpi_flagged_share(spark: SparkSession, root: str) -> DataFrame:
     wh = _wh(spark, root)
-    return kpis.flagged_share(wh.fact, wh.snapshot_date)
+    return kpis.flagged_share(wh.rides, wh.snapshot_date)
 
 
 def kpi_station_availability(spark: SparkSession, root: str) -> DataFrame:
     wh = _wh(spark, root)
-    return kpis.station_availability(wh.dims["stations"], wh.fact, wh.snapshot_date)
+    return kpis.station_availability(wh.dims["stations"], wh.rides, wh.snapshot_date)
 
 
 def kpi_station_availability_by_id(spark: SparkSession, root: str) -> DataFrame:
     wh = _wh(spark, root)
-    return kpis.station_availability(wh.dims["stations"], wh.fact, wh.snapshot_date,
+    return kpis.station_availability(wh.dims["stations"], wh.rides, wh.snapshot_date,
                                      across_versions=True)
 
 
@@ -274,7 +274,7 @@ def kpi_fleet_health(spark: SparkSession, root: str) -> DataFrame:
 
 def kpi_revenue_by_channel_plan(spark: SparkSession, root: str) -> DataFrame:
     wh = _wh(spark, root)
-    return kpis.revenue_by_channel_plan(wh.fact, wh.snapshot_date)
+    return kpis.revenue_by_channel_plan(wh.rides, wh.snapshot_date)
 
 
 def refresh_kpi_snapshots(spark: SparkSession, root: str) -> DataFrame:
@@ -326,15 +326,15 @@ def overview_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_rentals(spark: SparkSession, root: str) -> DataFrame:
-    return reports.daily_rentals(_wh(spark, root).fact)
+    return reports.daily_rentals(_wh(spark, root).rides)
 
 
 def daily_revenue(spark: SparkSession, root: str) -> DataFrame:
-    return reports.daily_revenue(_wh(spark, root).fact)
+    return reports.daily_revenue(_wh(spark, root).rides)
 
 
 def latest_flagged_rentals(spark: SparkSession, root: str) -> DataFrame:
-    return reports.latest_flagged(_wh(spark, root).fact)
+    return reports.latest_flagged(_wh(spark, root).rides)
 
 
 def availability_latest(spark: SparkSession, root: str) -> DataFrame:
@@ -393,7 +393,7 @@ def revenue_by_plan(spark: SparkSession, root: str) -> DataFrame:
 
 
 def channel_revenue_trend(spark: SparkSession, root: str) -> DataFrame:
-    return reports.channel_revenue_trend(_wh(spark, root).fact)
+    return reports.channel_revenue_trend(_wh(spark, root).rides)
 
 
 def calendar_coverage(spark: SparkSession, root: str) -> DataFrame:
@@ -401,24 +401,24 @@ def calendar_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rentals_by_weekday(spark: SparkSession, root: str) -> DataFrame:
-    return reports.rentals_by_weekday(_wh(spark, root).fact, build_date_dim(spark, root))
+    return reports.rentals_by_weekday(_wh(spark, root).rides, build_date_dim(spark, root))
 
 
 def rentals_by_month(spark: SparkSession, root: str) -> DataFrame:
-    return reports.rentals_by_month(_wh(spark, root).fact, build_date_dim(spark, root))
+    return reports.rentals_by_month(_wh(spark, root).rides, build_date_dim(spark, root))
 
 
 def weekend_split(spark: SparkSession, root: str) -> DataFrame:
-    return reports.weekend_split(_wh(spark, root).fact, build_date_dim(spark, root))
+    return reports.weekend_split(_wh(spark, root).rides, build_date_dim(spark, root))
 
 
 def rentals_by_quarter(spark: SparkSession, root: str) -> DataFrame:
-    return reports.rentals_by_quarter(_wh(spark, root).fact, build_date_dim(spark, root))
+    return reports.rentals_by_quarter(_wh(spark, root).rides, build_date_dim(spark, root))
 
 
 def station_departures_daily(spark: SparkSession, root: str) -> DataFrame:
     wh = _wh(spark, root)
-    return reports.station_departures_daily(wh.fact, wh.dims["stations"])
+    return reports.station_departures_daily(wh.rides, wh.dims["stations"])
 
 
 def engagement_rolling_daily(spark: SparkSession, root: str) -> DataFrame:
@@ -451,7 +451,7 @@ def score_rental_anomalies(spark: SparkSession, root: str) -> DataFrame:
 def forecast_station_demand(spark: SparkSession, root: str) -> DataFrame:
     """Daily departures per station: last week's forecast and the coming week's."""
     wh = _wh(spark, root)
-    daily = materialize(reports.station_departures_daily(wh.fact, wh.dims["stations"]))
+    daily = materialize(reports.station_departures_daily(wh.rides, wh.dims["stations"]))
     return forecasts.forecast_departures(daily, wh.snapshot_date)
 
 

@@ -21,13 +21,13 @@ from pyspark.sql import functions as F
 from ..operators import audit as au
 from ..operators import kpis
 from ..operators.batches import batch_calendar, batches_frame, collect_batches, target_batches
-from ..operators.fact import build_fact
-from ..operators.repeats import split_repeated
+from ..operators.fact import add_keys, build_rides
+from ..operators.repeats import split_kept, split_repeated
 from ..operators.scd2 import build_dimension
 from ..operators.validation import clean_feed, latest_per_key, order_key, type_and_check
 from ..session import checkpoint_root, materialize
 from ..sources.tables import read_feeds
-from ..specs import ALL_DOMAINS, BY_NAME, DIMENSION_DOMAINS, RENTALS, DomainSpec
+from ..specs import ALL_DOMAINS, BY_NAME, DIMENSION_DOMAINS, RENTALS, STATIONS, DomainSpec
 
 LINEAGE_KEEP = ["_seq", "_as_of", "_load_id", "_loaded_at", "_source_file", "_is_inc", "_order"]
 
@@ -54,10 +54,10 @@ def kept_rows(cleaned: DataFrame, spec: DomainSpec, all_batches: bool = False) -
     return type_and_check(once, spec, LINEAGE_KEEP).unionByName(type_and_check(rest, spec, LINEAGE_KEEP))
 
 
-def validated_table(kept: DataFrame, spec: DomainSpec) -> DataFrame:
+def validated_table(kept: DataFrame, spec: DomainSpec, all_batches: bool = False) -> DataFrame:
     """One row per key over all batches: the newest kept row (upsert by key)."""
     cols = [c for c in kept.columns if c != "_order"]
-    once, rest = split_repeated(kept, spec.key) if spec is RENTALS else (None, kept)
+    once, rest = split_kept(kept, spec.key, all_batches) if spec is RENTALS else (None, kept)
     best = rest.groupBy(spec.key).agg(F.max(F.struct("_order", *cols)).alias("_v"))
     best = best.select(*[F.col(f"_v.{c}").alias(c) for c in cols])
     return best if once is None else once.select(*cols).unionByName(best)
@@ -85,14 +85,21 @@ class Warehouse:
     feeds: dict
     kept: dict
     dims: dict
-    load_fact: Callable[[], DataFrame]
+    load_rides: Callable[[], DataFrame]
+    load_fact: Callable[[DataFrame], DataFrame]
     started: dt.datetime
     finished: dt.datetime | None = None
+    all_batches: bool = False
     _cache: dict = field(default_factory=dict)
 
+    @cached_property
+    def rides(self) -> DataFrame:
+        """The fact without rider and bike keys: reports on rides alone need neither dimension."""
+        return self.load_rides()
+
     @cached_property
     def fact(self) -> DataFrame:
-        return self.load_fact()
+        return self.load_fact(self.rides)
 
     @property
     def n_batches(self) -> int:
@@ -113,7 +120,7 @@ class Warehouse:
     def validated(self, name: str) -> DataFrame:
         if ("validated", name) not in self._cache:
             spec = next(s for s in ALL_DOMAINS if s.name == name)
-            table = validated_table(self.kept[name], spec)
+            table = validated_table(self.kept[name], spec, self.all_batches)
             if spec is RENTALS:
                 table = add_reference_check(table, self.kept)
             self._cache[("validated", name)] = table
@@ -132,7 +139,7 @@ def first_seen(kept: DataFrame, spec: DomainSpec) -> DataFrame:
 def add_reference_check(rentals: DataFrame, kept: dict) -> DataFrame:
     """``ref_checks_passed``: user, bike and start station were delivered in
     the rental's batch or earlier.  The end station is not checked."""
-    from ..specs import BIKES, STATIONS, USERS
+    from ..specs import BIKES, USERS
     out = rentals
     for spec, id_col, flag in ((USERS, "user_id", "user_known"),
                                (BIKES, "bike_id", "bike_known"),
@@ -153,13 +160,21 @@ def build_warehouse(spark: SparkSession, feeds: dict[str, DataFrame]) -> Warehou
     checkpoint_root(spark)
     rows = collect_batches([feeds[s.name] for s in ALL_DOMAINS])
     batches = batches_frame(spark, rows)
-    kept = Layer(lambda name: materialize(kept_rows(
-        with_batches(clean_feed(feeds[name], BY_NAME[name]), batches), BY_NAME[name], all_batches=True)))
+
+    def validate(name: str) -> DataFrame:
+        return kept_rows(with_batches(clean_feed(feeds[name], BY_NAME[name]), batches), BY_NAME[name], all_batches=True)
+
+    def load_rides() -> DataFrame:
+        # Rides are stored with the fact; their validated rows are stored only for those who ask for them.
+        rentals = kept[RENTALS.name] if RENTALS.name in kept else validate(RENTALS.name)
+        return build_rides(rentals, dims[STATIONS.name], all_batches=True)
+
+    kept = Layer(lambda name: materialize(validate(name)))
     dims = Layer(lambda name: build_dimension(kept[name], BY_NAME[name]))
     return Warehouse(spark=spark, batch_rows=rows, batches=batches,
                      targets=target_batches(batches), calendar=batch_calendar(spark, rows),
-                     feeds=feeds, kept=kept, dims=dims, started=started,
-                     load_fact=lambda: build_fact(kept[RENTALS.name], dims))
+                     feeds=feeds, kept=kept, dims=dims, started=started, all_batches=True,
+                     load_rides=load_rides, load_fact=lambda rides: add_keys(rides, dims))
 
 
 _BUILT: dict = {}

@@ -110,7 +110,7 @@ def load_state(spark: SparkSession, state: str) -> Warehouse | None:
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     return Warehouse(spark=spark, batch_rows=rows, batches=batches,
                      targets=target_batches(batches), calendar=batch_calendar(spark, rows),
-                     feeds={}, kept=kept, dims=dims, load_fact=lambda: fact,
+                     feeds={}, kept=kept, dims=dims, load_rides=lambda: fact, load_fact=lambda rides: rides,
                      started=now, finished=now)
 
 

@@ -60,3 +60,10 @@ def test_a_ride_is_looked_up_among_the_versions_of_its_own_rider(spark):
     dim = spark.createDataFrame([("U1", 1, 1), ("U1", 3, 3), ("U2", 2, 2)], "user_id string, _seq int, user_sk bigint")
     found = look_up(rides, dim, "user_id", "user_id", "user_sk", "user_sk")
     assert {r["rental_id"]: r["user_sk"] for r in found.collect()} == {"R1": 1, "R2": 3, "R3": 2, "R4": None, "R5": None}
+
+
+def test_ride_reports_build_no_riders_or_bikes_and_store_rides_once(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    wh = build_warehouse(spark, read_feeds(spark, root, ALL_DOMAINS))
+    assert wh.rides.count() > 0
+    assert set(wh.dims) == {"stations"} and set(wh.kept) == {"stations"}
