@@ -98,12 +98,5 @@ def add_keys(rides: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     return look_up(rides, dims[BIKES.name], "bike_id", BIKES.key, BIKES.sk, "bike_sk")
 
 
-def build_fact(kept_rentals: DataFrame, dims: dict[str, DataFrame],
-               sk_start: int = 1,
-               known_ids: DataFrame | None = None) -> DataFrame:
-    """New fact rows with all their keys, see ``build_rides``."""
-    return add_keys(build_rides(kept_rentals, dims[STATIONS.name], sk_start, known_ids), dims)
-
-
 def fact_output(fact: DataFrame) -> DataFrame:
     return fact.select(*FACT_COLUMNS)

@@ -140,7 +140,7 @@ def incremental_refresh_stream(spark: SparkSession, root: str) -> DataFrame:
     dirs = {spec.name: (_table_glob(root, spec.feed), None) for spec in ALL_DOMAINS}
     start_refresh_stream(spark, dirs, state, ckpt).awaitTermination()
     wh = pipeline.load_state(spark, state)
-    return wh.fact.select(*FACT_STREAM_COLUMNS)
+    return wh.rides.select(*FACT_STREAM_COLUMNS)
 
 
 def run_all_steps(spark: SparkSession, root: str) -> DataFrame:

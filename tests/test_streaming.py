@@ -9,6 +9,7 @@ from spokeflow.plans.warehouse import build_warehouse, kpi_series
 from spokeflow.sources.tables import read_feeds
 from spokeflow.specs import ALL_DOMAINS, DIMENSION_DOMAINS
 from spokeflow.streaming import jobs, pipeline
+from spokeflow.streaming.state import read_table, state_path
 
 
 def natural(dim, spec):
@@ -85,3 +86,12 @@ def test_landing_stream_restart_loads_each_file_once(spark, tmp_dir):
     got = sorted((r["source_file"], r["line_no"], r["fields"][0])
                  for r in jobs.landed_lines(spark, sink).collect())
     assert got == [("d/1/bikes_master.csv", 2, "B1"), ("d/2/bikes_inc.csv", 2, "B3")]
+
+
+def test_the_fact_load_moves_ids_not_whole_rides(spark, feeds, tmp_dir):
+    pipeline.advance(spark, tmp_dir, {k: v.where("_load_id < 'ld-2024-01-04'") for k, v in feeds.items()}, 1)
+    state = pipeline.load_state(spark, tmp_dir)
+    assert "user_sk" not in state.rides.columns
+    keys = read_table(spark, state_path(tmp_dir, "ride_keys"))
+    assert keys.count() == state.rides.count() == state.fact.count() > 0
+    assert not state.fact.where("user_sk is not null and bike_sk is not null").isEmpty()
