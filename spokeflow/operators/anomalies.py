@@ -31,30 +31,36 @@ CLOCK_SECONDS = 60
 
 
 def ride_points(rides: DataFrame, positions: DataFrame) -> DataFrame:
-    """(bike, rental_id, at, place, lat, lon): the points of each ride's track, and ``next_start`` of its bike.
+    """(bike, rental_id, at, place, lat, lon): the points of each ride's track.
 
+    A ride's start also has its ``bike_sk`` and ``next_start``, when its bike's next ride starts.
     Rides without a known bike stand alone, so that they do not meet in one group.
+    Rides and reports move to their bike once, before a ride's columns become points.
     """
     bike = F.when(F.col("bike_sk").isNotNull(), F.col("bike_id")).otherwise(F.concat(F.lit("ride "), "rental_id"))
-    point = lambda at, place, lat, lon: F.struct(F.col(at).alias("at"), F.lit(place).alias("place"),
-                                                 F.col(lat).alias("lat"), F.col(lon).alias("lon"))
+    start = F.col("kind") == 0
     starts = rides.select(
-        bike.alias("bike"), F.col("start_time").alias("time"), F.lit(0).alias("kind"), "rental_id", "end_time",
-        F.lead("start_time").over(Window.partitionBy(bike).orderBy("start_time", "rental_id")).alias("next_start"),
-        F.array(point("start_time", 0, "start_lat", "start_lon"), point("end_time", 2, "end_lat", "end_lon")).alias("points"))
+        bike.alias("bike"), F.col("start_time").alias("time"), F.lit(0).alias("kind"), F.col("start_lat").alias("lat"),
+        F.col("start_lon").alias("lon"), "rental_id", "bike_sk", "end_time", "end_lat", "end_lon")
     reports = positions.where("latitude is not null and longitude is not null").select(
         F.col("bike_id").alias("bike"), F.col("reported_at").alias("time"), F.lit(1).alias("kind"),
-        F.array(point("reported_at", 1, "latitude", "longitude")).alias("points"))
+        F.col("latitude").alias("lat"), F.col("longitude").alias("lon"))
     order = Window.partitionBy("bike").orderBy("time", "kind", "rental_id")
-    ride = F.last(F.when(F.col("kind") == 0, F.struct("rental_id", "end_time", "next_start")), ignorenulls=True).over(order)
+    ride = F.last(F.when(start, F.struct("rental_id", "end_time")), ignorenulls=True).over(order)
+    following = F.lead("time").over(Window.partitionBy("bike", "kind").orderBy("time", "rental_id"))
+    point = lambda at, place, lat, lon: F.struct(F.col(at).alias("at"), place.alias("place"),
+                                                 F.col(lat).alias("lat"), F.col(lon).alias("lon"))
+    own, end = point("time", F.col("kind"), "lat", "lon"), point("end_time", F.lit(2), "end_lat", "end_lon")
     return (starts.unionByName(reports, allowMissingColumns=True).withColumn("ride", ride)
+            .withColumn("next_start", F.when(start, following))
             .where("kind = 0 or (ride is not null and (ride.end_time is null or time <= ride.end_time))")
-            .select("bike", "ride.rental_id", "ride.next_start", F.explode("points").alias("point"))
-            .select("bike", "rental_id", "next_start", "point.*"))
+            .select("bike", "ride.rental_id", "bike_sk", "next_start",
+                    F.explode(F.when(start, F.array(own, end)).otherwise(F.array(own))).alias("point"))
+            .select("bike", "rental_id", "bike_sk", "next_start", "point.*"))
 
 
 def measure_tracks(rides: DataFrame, positions: DataFrame) -> DataFrame:
-    """Per ride: rental_id, next_start, track_km and leaps, stray positions left out."""
+    """Per ride: rental_id, bike_sk, next_start, track_km and leaps, stray positions left out."""
     order = Window.partitionBy("bike", "rental_id").orderBy("at", "place", "lat", "lon")
     here, known = F.struct("at", "lat", "lon"), F.expr("at is not null and lat is not null and lon is not null")
     km = lambda a, b: great_circle_km(f"{a}.lat", f"{a}.lon", f"{b}.lat", f"{b}.lon")
@@ -68,8 +74,10 @@ def measure_tracks(rides: DataFrame, positions: DataFrame) -> DataFrame:
     kept = (once.withColumns({"before": F.lag("here").over(order), "after": F.lead("here").over(order)})
             .where(~F.coalesce(stray, F.lit(False)))
             .withColumn("before", F.lag("here").over(order)))
-    return kept.groupBy("rental_id").agg(F.max("next_start").alias("next_start"), F.sum(km("before", "here")).alias("track_km"),
-                                         F.count_if(leap("before", "here")).alias("leaps"))
+    # A ride has one bike, and the points of a bike are together already.
+    return kept.groupBy("bike", "rental_id").agg(
+        F.max("bike_sk").alias("bike_sk"), F.max("next_start").alias("next_start"),
+        F.sum(km("before", "here")).alias("track_km"), F.count_if(leap("before", "here")).alias("leaps")).drop("bike")
 
 
 def score_anomalies(fact: DataFrame, positions: DataFrame) -> DataFrame:
@@ -78,7 +86,11 @@ def score_anomalies(fact: DataFrame, positions: DataFrame) -> DataFrame:
     ``fact`` has one row per rental_id, with the bike's id beside its key; ``positions`` has bike_id,
     reported_at, latitude and longitude, and may repeat rows.
     """
-    measured = measure_tracks(fact, positions).withColumnRenamed("rental_id", "_rental")
+    return add_scores(fact, measure_tracks(fact, positions).drop("bike_sk")).select(*fact.columns)
+
+
+def add_scores(rides: DataFrame, measured: DataFrame) -> DataFrame:
+    """``rides`` with anomaly_score and anomaly_rules_hit, from what ``measure_tracks`` found."""
     hits = {
         "carried": F.col("leaps") > 0,
         "overlaps_next_ride": F.col("next_start") < F.col("end_time"),
@@ -89,6 +101,6 @@ def score_anomalies(fact: DataFrame, positions: DataFrame) -> DataFrame:
     }
     rules = F.array_compact(F.array(*[F.when(hit, F.lit(name)) for name, hit in hits.items()]))
     points = sum((F.when(hit, F.lit(RULES[name])).otherwise(0) for name, hit in hits.items()), F.lit(0))
-    return (fact.join(measured, F.col("rental_id") == F.col("_rental"), "left")
+    return (rides.join(measured, "rental_id", "left")
             .withColumns({"anomaly_score": F.least(points, F.lit(100)).cast("double"), "anomaly_rules_hit": rules})
-            .select(*fact.columns))
+            .drop("next_start", "track_km", "leaps"))

@@ -443,9 +443,14 @@ def station_time_available(spark: SparkSession, root: str) -> DataFrame:
 
 
 def score_rental_anomalies(spark: SparkSession, root: str) -> DataFrame:
-    """The rental fact with each ride's anomaly score and the rules that it hits."""
-    positions = read_table(spark, root, "bike_positions")
-    return fact_output(anomalies.score_anomalies(_wh(spark, root).fact, positions))
+    """The rental fact with each ride's anomaly score and the rules that it hits.
+
+    Whole rides move once: their riders' keys are found by id, and their bikes' keys come with the tracks.
+    """
+    wh = _wh(spark, root)
+    measured = anomalies.measure_tracks(wh.fact, read_table(spark, root, "bike_positions"))
+    riders = wh.fact.select("rental_id", "user_sk")
+    return fact_output(anomalies.add_scores(wh.rides.join(riders, "rental_id", "left"), measured))
 
 
 def forecast_station_demand(spark: SparkSession, root: str) -> DataFrame:

@@ -67,3 +67,16 @@ def test_ride_reports_build_no_riders_or_bikes_and_store_rides_once(spark, data_
     wh = build_warehouse(spark, read_feeds(spark, root, ALL_DOMAINS))
     assert wh.rides.count() > 0
     assert set(wh.dims) == {"stations"} and set(wh.kept) == {"stations"}
+
+
+def test_scoring_moves_whole_rides_once(spark, data_dir):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(Q.score_rental_anomalies(spark, os.path.join(data_dir, "sf0.001")))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    scans = [line for line in text.splitlines() if "FileScan" in line and "device_info" in line]
+    lookups = [line for line in text.splitlines() if "SortMergeJoin" in line or "ShuffledHashJoin" in line]
+    assert len(scans) == 1 and len(lookups) == 4
+    moved = [line for line in text.splitlines() if "Exchange hashpartitioning(bike#" in line]
+    assert len(moved) == 1
